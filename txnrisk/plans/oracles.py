@@ -99,7 +99,7 @@ FROM (SELECT DISTINCT TransactionID FROM card_txn) WHERE {_bucket('11', 100)} <
 
 
 def _levels(cols: list[str]) -> str:
-    union = " UNION ALL ".join(f"SELECT '{c}' AS "column", {c} AS level FROM t" for c in cols)
+    union = " UNION ALL ".join(f"SELECT '{c}' AS \"column\", {c} AS level FROM t" for c in cols)
     return f"""
 t AS (SELECT DISTINCT * FROM card_txn),
 long AS ({union}),
