@@ -204,21 +204,18 @@ def cardinality(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 
 def approx_cardinality(df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the distinct non-null values of every string
-    column in one aggregation pass with fixed-size sketches per task, for
-    tables too wide or too long for the exact count."""
+    column in one cheap pass, for tables too wide or too long for the exact
+    count: the columns are unpivoted and one sketch per column is combined
+    on each task before the shuffle, so memory per task is one fixed-size
+    sketch per column whatever the row count."""
     cols = list(cols) if cols is not None else string_columns(df)
     if not cols:
         return df.sparkSession.createDataFrame([], "column string, approx_levels bigint")
-    aggs = [F.count(F.lit(1)).alias(_ROWS)]
-    aggs += [
-        F.struct(
-            F.lit(pos).alias("position"),
-            F.approx_count_distinct(F.col(q(c)), rsd).cast("long").alias("n"),
-        ).alias(c)
-        for pos, c in enumerate(cols, start=1)
-    ]
-    long = _transpose(df.agg(*aggs), cols)
-    return long.orderBy(F.col("v.position")).select("column", F.col("v.n").alias("approx_levels"))
+    vals = _string_values(df, cols)
+    agg = vals.groupBy("column", "position").agg(
+        F.approx_count_distinct("value", rsd).cast("long").alias("approx_levels")
+    )
+    return agg.orderBy("position").select("column", "approx_levels")
 
 
 def high_cardinality(df: DataFrame, min_levels: int = 32) -> DataFrame:
