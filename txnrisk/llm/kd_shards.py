@@ -36,7 +36,7 @@ class Node:
     shards: int
     dimension: int = 0
     low: int = 0
-    high: int = 1 << (PLACE_BITS + CONTENT_BITS + ROW_BITS)
+    high: int = (1 << (PLACE_BITS + CONTENT_BITS + ROW_BITS)) - 1
     before: int = 0
     done: bool = False
 
@@ -45,22 +45,19 @@ class Node:
         return -(-(self.high - self.low) // BINS)
 
 
-def _by_node(nodes: list[Node], value: object) -> Column:
-    """The value of ``value(node)`` for the node that a row is in."""
-    chosen = F.when(F.lit(False), value(nodes[0]))
-    for node in nodes:
-        chosen = chosen.when(F.col("shard") == node.first, value(node))
-    return chosen
+def _with_nodes(rows: DataFrame, nodes: list[Node]) -> DataFrame:
+    """Add each row's node and its key along the node's dimension. There are
+    at most as many nodes as shards, so they go to every task."""
+    values = [(n.first, n.dimension, n.low, n.high, n.step, n.first + n.shards // 2) for n in nodes]
+    table = rows.sparkSession.createDataFrame(values, "shard int, dimension int, low long, high long, step long, right int")
+    joined = rows.join(F.broadcast(table), "shard", "left")
+    return joined.withColumn("key", F.get("keys", F.col("dimension")))
 
 
 def _find_cuts(rows: DataFrame, nodes: list[Node], weights: dict[int, int], tolerance: float) -> None:
     """Narrow ``low`` and ``high`` of every node to one cut: ``low``."""
     while still := [n for n in nodes if not n.done]:
-        inside = rows.select(
-            "shard",
-            "size",
-            _by_node(still, lambda n: F.when(F.col(f"key{n.dimension}").between(n.low, n.high - 1), F.expr(f"(key{n.dimension} - {n.low}L) div {n.step}L"))).alias("bin"),
-        ).where("bin IS NOT NULL")
+        inside = _with_nodes(rows, still).where("key >= low AND key < high").withColumn("bin", F.expr("(key - low) div step"))
         totals: dict[int, list] = {}
         for row in inside.groupBy("shard", "bin").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect():
             totals.setdefault(row["shard"], []).append((row["bin"], row["size"], row["n"]))
@@ -89,19 +86,19 @@ def kd_shards(rows: DataFrame, dimensions: list[str], content: Column, row: Colu
     64-bit hashes. An empty table stays empty.
     """
     ranges = rows.agg(*[f(F.col(d).cast("double")).alias(f"{k}{i}") for i, d in enumerate(dimensions) for k, f in (("low", F.min), ("high", F.max))]).first()
-    keys = {}
+    keys = []
     for i, name in enumerate(dimensions):
         low, width = ranges[f"low{i}"] or 0.0, (ranges[f"high{i}"] or 0.0) - (ranges[f"low{i}"] or 0.0)
         place = F.floor((F.col(name) - F.lit(low)) / F.lit(width or 1.0) * F.lit(float((1 << PLACE_BITS) - 2))) + 1
-        keys[f"key{i}"] = (
+        keys.append(
             F.shiftleft(F.coalesce(place, F.lit(0)).cast("long"), CONTENT_BITS + ROW_BITS)
             .bitwiseOR(F.shiftleft(F.shiftrightunsigned(content, 64 - CONTENT_BITS), ROW_BITS))
             .bitwiseOR(F.shiftrightunsigned(row, 64 - ROW_BITS))
         )
-    keyed = staged(rows.withColumns(keys), "keyed")
+    keyed = staged(rows.withColumn("keys", F.array(*keys)), "keyed")
     placed, nodes = keyed.withColumn("shard", F.lit(0)), [Node(0, shards)]
     while any(n.shards > 1 for n in nodes):
-        spans = [(F.max(f"key{i}") - F.min(f"key{i}")).alias(f"span{i}") for i in range(len(dimensions))]
+        spans = [(F.max(F.col("keys")[i]) - F.min(F.col("keys")[i])).alias(f"span{i}") for i in range(len(dimensions))]
         found = {r["shard"]: r for r in placed.groupBy("shard").agg(F.sum("size").alias("size"), *spans).collect()}
         cut = [n for n in nodes if n.shards > 1]
         for node in cut:
@@ -109,10 +106,11 @@ def kd_shards(rows: DataFrame, dimensions: list[str], content: Column, row: Colu
             node.dimension = spans_here.index(max(spans_here))
         weights = {n.first: found[n.first]["size"] if n.first in found else 0 for n in nodes}
         _find_cuts(placed, cut, weights, TOLERANCE * sum(weights.values()) / shards)
-        right = _by_node(cut, lambda n: F.when(F.col(f"key{n.dimension}") >= F.lit(n.low), n.first + n.shards // 2))
-        placed = staged(placed.withColumn("shard", F.coalesce(right, F.col("shard"))), f"level{len(nodes)}")
+        side = F.when(F.col("key") >= F.col("low"), F.col("right")).otherwise(F.col("shard"))
+        moved = _with_nodes(placed, cut).withColumn("shard", F.coalesce(side, F.col("shard"))).select(*placed.columns)
+        placed = staged(moved, f"level{len(nodes)}")
         nodes = [Node(first, count) for n in nodes for first, count in ((n.first, n.shards // 2), (n.first + n.shards // 2, n.shards - n.shards // 2)) if count]
-    return placed.drop(*keys)
+    return placed.drop("keys")
 
 
 def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
