@@ -67,3 +67,19 @@ def test_upsert_one_at_a_time_equals_one_pass_and_is_idempotent(spark, tmp_path)
     assert winner[1]["isFraud"] == 1 and winner[1]["file_name"] == "b.csv"
     assert winner[9]["card4"] == " kestrel "
     assert len(upsert._versions(spark, step)) == 2
+
+
+def test_long_fields_and_a_missing_header_line(spark):
+    names = ",".join(csv_drops.CSV_SCHEMA.fieldNames())
+    rest = ",,,,,,,,"
+    long = "x" * 100_000
+    lines = [
+        ("a.csv", 2, f'1,0,86400,9.5,"{long}"{rest},'),
+        ("a.csv", 3, f'2,0,86400,9.5,"{long}{rest},'),
+        ("a.csv", 4, '3,0,86400,9.5,"' + '""' * 50_000 + f'"{rest},'),
+        ("a.csv", 5, names),
+    ]
+    stored = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    found = {r.line_no: r for r in csv_drops.judge_lines(stored).collect()}
+    assert {k: r.status for k, r in found.items()} == {2: "good", 3: "bad", 4: "good", 5: "skipped"}
+    assert found[2].TransactionID == 1 and found[2].ProductCD == long and found[4].ProductCD == '"' * 50_000

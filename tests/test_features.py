@@ -62,3 +62,20 @@ def test_splits_and_folds_are_stable_and_disjoint(spark):
     folds = sampling.assign_folds(df).groupBy("fold").count().collect()
     assert sorted(r["fold"] for r in folds) == [0, 1, 2, 3]
     assert sum(r["count"] for r in folds) == 5000
+
+
+def test_column_with_one_level_goes_through_to_a_reloaded_model(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from txnrisk.operators import models
+
+    rows = [(i, "only", "ab"[i % 2], float(i), float(i % 2)) for i in range(40)]
+    df = spark.createDataFrame(rows, "TransactionID long, constant string, varied string, amount double, label double")
+    _, encoded = feat.encode_categoricals(df)
+    names = ["amount", feat.vector_col("constant"), feat.vector_col("varied")]
+    assert encoded.first()[feat.vector_col("constant")].size == 0
+    fitted = models.fit(encoded, names, models.tree(maxDepth=2))
+    fitted.write().save(f"{tmp_path}/model")
+    again = PipelineModel.load(f"{tmp_path}/model")
+    predictions = [[r.prediction for r in m.transform(encoded).orderBy("TransactionID").collect()] for m in (fitted, again)]
+    assert predictions[0] == predictions[1] == [float(i % 2) for i in range(40)]

@@ -80,16 +80,23 @@ def fit_encoder(df: DataFrame, cols: Sequence[str] | None = None, handle_invalid
     if not cols:
         return PipelineModel(stages=[])
     indexers = fit_indexers(df, cols, handle_invalid)
+    # Without its last level, a column of one level has an empty vector, which
+    # the encoder refuses to make.
+    constant = [i.getInputCol() for i in indexers if len(i.labels) < 2 and handle_invalid == "error"]
+    empty = [VectorAssembler(inputCols=[], outputCol=vector_col(c)) for c in constant]
+    varied = [c for c in cols if c not in constant]
+    if not varied:
+        return PipelineModel(stages=[*indexers, *empty])
     encoder = OneHotEncoder(
-        inputCols=[index_col(c) for c in cols],
-        outputCols=[vector_col(c) for c in cols],
+        inputCols=[index_col(c) for c in varied],
+        outputCols=[vector_col(c) for c in varied],
         dropLast=True,
         handleInvalid="error",
     )
     # The encoder reads the level counts from the indexers' column metadata,
     # so fitting it runs no job.
     enc_model = encoder.fit(PipelineModel(stages=list(indexers)).transform(df.limit(0)))
-    return PipelineModel(stages=[*indexers, enc_model])
+    return PipelineModel(stages=[*indexers, enc_model, *empty])
 
 
 def encode_categoricals(

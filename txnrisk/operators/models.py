@@ -33,7 +33,7 @@ def logistic(**params) -> LogisticRegression:
 
 def tree(**params) -> DecisionTreeClassifier:
     """Gini decision tree; probability is the leaf's fraud share."""
-    defaults = dict(maxDepth=5, maxBins=135, impurity="gini")
+    defaults = dict(maxDepth=5, maxBins=135, impurity="gini", seed=11)
     defaults.update(params)
     return DecisionTreeClassifier(featuresCol="features", labelCol=LABEL_COL, **defaults)
 

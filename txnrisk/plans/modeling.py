@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from txnrisk.operators import features as feat
 from txnrisk.operators import metrics, models, profile, relational, sampling, tuning
 from txnrisk.plans.exploration import merged
-from txnrisk.session import fingerprint, run_dir, table_path
+from txnrisk.session import run_dir
 from txnrisk.sources.staging import read_staged, write_table
 from txnrisk.sources.tables import IDENTITIES, KEY, LABEL, TRANSACTIONS
 
@@ -31,7 +31,6 @@ class ModelInput:
     features: list[tuple[str, str]]
     encoder: PipelineModel
     out: str
-    source: tuple = ()
 
     @property
     def predictors(self) -> list[str]:
@@ -59,8 +58,7 @@ def prepare(spark: SparkSession, data_dir: str, job: str) -> ModelInput:
     write_table(encoded.where(part == "test"), f"{out}/test")
     train = spark.read.parquet(f"{out}/train")
     test = spark.read.parquet(f"{out}/test")
-    source = fingerprint(spark, [table_path(data_dir, TRANSACTIONS), table_path(data_dir, IDENTITIES)])
-    return ModelInput(train, test, feat.select_features(encoded), encoder, out, source)
+    return ModelInput(train, test, feat.select_features(encoded), encoder, out)
 
 
 # -------------------------------------------------------------- preparation
@@ -170,23 +168,9 @@ def fit_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ searches
 
 
-# Searches already run in this process, by input fingerprint, candidates and
-# predictors. The search is deterministic (fixed folds, seeded boosting), so a
-# later job over unchanged inputs reuses the fitted result instead of
-# repeating dozens of fits.
-_SEARCHES: dict[tuple, tuning.SearchResult] = {}
-
-
 def _search(mi: ModelInput, candidates, predictors=None) -> tuning.SearchResult:
-    predictors = list(predictors or mi.predictors)
-    key = (mi.source, tuple((c.number, c.family, c.params_text) for c in candidates), tuple(predictors))
-    if mi.source and key in _SEARCHES:
-        return _SEARCHES[key]
     train = sampling.assign_folds(with_label(mi.train))
-    result = tuning.cross_validate(train, predictors, candidates)
-    if mi.source:
-        _SEARCHES[key] = result
-    return result
+    return tuning.cross_validate(train, list(predictors or mi.predictors), candidates)
 
 
 def _write_search(spark: SparkSession, mi: ModelInput, result: tuning.SearchResult, name: str) -> DataFrame:

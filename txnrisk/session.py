@@ -7,7 +7,6 @@ so a job never overwrites or deletes anything it did not create itself.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,26 +42,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark)
-    path = f"{root}/txnrisk/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/txnrisk/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
-def fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
-    """(path, bytes, modification time) of each path, through the Hadoop
-    file system of the session, to tell whether stored inputs have changed."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hp.getFileSystem(conf)
-        status = fs.getFileStatus(hp)
-        out.append((p, int(fs.getContentSummary(hp).getLength()), int(status.getModificationTime())))
-    return tuple(out)
