@@ -16,7 +16,10 @@ from txnrisk.llm.queries import tokenizer_file
 
 def drop_poor_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules reject go."""
-    return quality.judge(documents).where("kept").select(*documents.columns)
+    # Written first: a filter on the verdict would be pushed down with all the
+    # measures written out in it, again and again.
+    judged = staged(quality.judge(documents).select(*documents.columns, "kept"), "judged")
+    return judged.where("kept").drop("kept")
 
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

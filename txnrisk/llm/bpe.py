@@ -128,8 +128,10 @@ class MergeTokenizer:
         return " ".join(map(self._strings.__getitem__, ids))
 
 
-#: One tokenizer per Python worker, with the words it has seen in earlier tasks.
-tokenizer = functools.lru_cache(1)(MergeTokenizer)
+@functools.lru_cache(1)
+def tokenizer(definition: str) -> MergeTokenizer:
+    """One tokenizer per Python worker, with the words it has seen in earlier tasks."""
+    return MergeTokenizer(definition)
 
 
 def _shared(documents: DataFrame, path: str) -> object:

@@ -81,8 +81,10 @@ class PieceCounter:
         return pieces, unknown
 
 
-#: One counter per Python worker, with the words it has seen in earlier tasks.
-_counter = functools.lru_cache(1)(PieceCounter)
+@functools.lru_cache(1)
+def _counter(pieces: tuple[tuple[str, float], ...]) -> PieceCounter:
+    """One counter per Python worker, with the words it has seen in earlier tasks."""
+    return PieceCounter(pieces)
 
 
 def count_tokens(documents: DataFrame, pieces: tuple[tuple[str, float], ...]) -> DataFrame:
