@@ -81,6 +81,14 @@ def test_binned_areas_close_to_exact(spark):
     assert abs(binned["auc_pr"] - exact["auc_pr"]) <= 0.02 * exact["auc_pr"]
 
 
+def test_binned_areas_are_exact_for_few_scores_with_a_rare_top_one(spark):
+    rows = [(1.0, 0.99, 1.0)] * 2 + [(float(i % 9 == 0), (i % 14) / 20, 0.0) for i in range(2000)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    exact, binned = metrics.curve_areas(df).first(), metrics.binned_curve_areas(df).first()
+    assert math.isclose(binned["auc_roc"], exact["auc_roc"], rel_tol=1e-9)
+    assert math.isclose(binned["auc_pr"], exact["auc_pr"], rel_tol=1e-9)
+
+
 def test_degenerate_score_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert [tuple(r) for r in metrics.curve_areas(empty).collect()] == [(None, None)]

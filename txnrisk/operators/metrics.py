@@ -25,6 +25,8 @@ PREDICTION = "prediction"
 # Score buckets per group for the two-level running totals; each bucket holds
 # roughly 1/CURVE_BUCKETS of the group's distinct scores.
 CURVE_BUCKETS = 256
+# Join keys over which the scores of one group are spread.
+_SALTS = 64
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -137,6 +139,37 @@ def misclassified(pred: DataFrame, label: str = LABEL, prediction: str = PREDICT
 # ------------------------------------------------------------------ curves
 
 
+def _distinct_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """by..., score, p and n: positives and negatives at each distinct score."""
+    lab = F.col(LABEL)
+    return scored.groupBy(*by, SCORE).agg(
+        F.count_if(lab == 1.0).cast("long").alias("p"),
+        F.count_if(lab == 0.0).cast("long").alias("n"),
+    )
+
+
+def _in_score_ranges(pts: DataFrame, by: Sequence[str], ranges: int, name: str) -> DataFrame:
+    """Number the score ranges of each group from 0 for the highest scores.
+
+    The ranges are cut at approximate quantiles of the distinct scores, a
+    bounded array per group. The arrays are copied over ``_SALTS`` join keys,
+    so that a group with most of the scores is not joined in one task.
+    """
+    fractions = [i / ranges for i in range(1, ranges)]
+    bounds = pts.groupBy(*by).agg(F.percentile_approx(SCORE, fractions, 10 * ranges).alias("__bounds"))
+    bounds = bounds.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = pts.withColumn("__salt", F.pmod(F.xxhash64(SCORE), F.lit(_SALTS)).cast("int"))
+    # Binary search for the number of boundaries that the score reaches.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(ranges.bit_length()))])
+    reached = F.aggregate(
+        steps,
+        F.lit(0),
+        lambda at, step: at + F.when(F.get("__bounds", at + step - 1) <= F.col(SCORE), step).otherwise(0),
+    )
+    joined = salted.join(bounds, [*by, "__salt"])
+    return joined.withColumn(name, F.size("__bounds") - reached).drop("__bounds", "__salt")
+
+
 def curve_points(scored: DataFrame, by: Sequence[str] = (), buckets: int = CURVE_BUCKETS) -> DataFrame:
     """One row per group and distinct score, in no particular order, with
     p and n (positives and negatives at that score), tp and fp (positives
@@ -154,18 +187,7 @@ def curve_points(scored: DataFrame, by: Sequence[str] = (), buckets: int = CURVE
        (group, bucket), then the offset is added.
     """
     by, scored = _grouped(scored, by)
-    lab = F.col(LABEL)
-    pts = scored.groupBy(*by, SCORE).agg(
-        F.count_if(lab == 1.0).cast("long").alias("p"),
-        F.count_if(lab == 0.0).cast("long").alias("n"),
-    )
-    fractions = [i / buckets for i in range(1, buckets)]
-    # one bounded array of boundaries per group
-    bounds = pts.groupBy(*by).agg(F.percentile_approx(SCORE, fractions, 10 * buckets).alias("__bounds"))
-    with_b = pts.join(bounds, by)
-    # bucket 0 holds the highest scores: count the boundaries above the score
-    bucket = F.size(F.filter(F.col("__bounds"), lambda b: b > F.col(SCORE)))
-    with_b = with_b.withColumn("__bucket", bucket).drop("__bounds")
+    with_b = _in_score_ranges(_distinct_scores(scored, by), by, buckets, "__bucket")
 
     tot = with_b.groupBy(*by, "__bucket").agg(F.sum("p").alias("bp"), F.sum("n").alias("bn"))
     wg = Window.partitionBy(*by)
@@ -283,22 +305,17 @@ def curve_areas(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def binned_curve_areas(scored: DataFrame, by: Sequence[str] = (), num_bins: int = 1000) -> DataFrame:
-    """Approximate ROC and PR areas from at most ``num_bins`` score groups of
-    roughly equal row counts per group, for score tables too large to keep
-    every distinct score. Bins are cut at approximate quantiles of the rows'
-    scores, so equal scores share a bin; the areas are trapezoids over the
-    bins' cumulative points.
+    """Approximate ROC and PR areas from at most ``num_bins`` bins of adjacent
+    distinct scores per group, for score tables whose exact curve would be
+    too long. The areas are trapezoids over the bins' cumulative points.
+
+    Each bin holds about as many distinct scores, however many rows have
+    them. A rare top score thus keeps its own bin where distinct scores are
+    few, and the areas are then exact.
     """
     by, scored = _grouped(scored, by)
-    fractions = [i / num_bins for i in range(1, num_bins)]
-    bounds = scored.groupBy(*by).agg(F.percentile_approx(SCORE, fractions, 10 * num_bins).alias("__bounds"))
-    joined = scored.join(bounds, by)
-    b = F.size(F.filter(F.col("__bounds"), lambda x: x > F.col(SCORE)))
-    lab = F.col(LABEL)
-    bins = joined.groupBy(*by, b.alias("__bin")).agg(
-        F.count_if(lab == 1.0).cast("long").alias("p"),
-        F.count_if(lab == 0.0).cast("long").alias("n"),
-    )
+    binned = _in_score_ranges(_distinct_scores(scored, by), by, num_bins, "__bin")
+    bins = binned.groupBy(*by, "__bin").agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
     # at most num_bins rows per group: a window per group is bounded
     wg = Window.partitionBy(*by)
     wc = wg.orderBy("__bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
