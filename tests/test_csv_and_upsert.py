@@ -69,6 +69,14 @@ def test_upsert_one_at_a_time_equals_one_pass_and_is_idempotent(spark, tmp_path)
     assert len(upsert._versions(spark, step)) == 2
 
 
+def test_upsert_finds_earlier_versions_under_a_file_uri(spark, tmp_path):
+    lines = _lines(spark, {"a.csv": DROP_A, "b.csv": DROP_B})
+    for name in ("a.csv", "b.csv", "b.csv"):
+        ingest.merge_drops(spark, lines, f"file:{tmp_path}/table", [name])
+    assert upsert._versions(spark, f"{tmp_path}/table") == [1, 2]
+    assert upsert.merged_batches(spark, f"file:{tmp_path}/table") == {"a.csv", "b.csv"}
+
+
 def test_long_fields_and_a_missing_header_line(spark):
     names = ",".join(csv_drops.CSV_SCHEMA.fieldNames())
     rest = ",,,,,,,,"

@@ -10,7 +10,6 @@ ledger of merged batch names makes a repeated merge of a batch a no-op.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,42 +20,12 @@ from txnrisk.functions import q
 _VERSION = "v="
 
 
-def _local(path: str) -> str | None:
-    if "://" not in path:
-        return path
-    if path.startswith("file:"):
-        return path.removeprefix("file:").removeprefix("//")
-    return None
-
-
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    local = _local(path)
-    if local is not None:
-        if not os.path.isdir(local):
-            return []
-        names = os.listdir(local)
-    else:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(hpath)]
-    out = []
-    for n in names:
-        if n.startswith(_VERSION) and n[len(_VERSION):].isdigit():
-            if _committed(spark, f"{path}/{n}"):
-                out.append(int(n[len(_VERSION):]))
-    return sorted(out)
-
-
-def _committed(spark: SparkSession, version_path: str) -> bool:
-    local = _local(version_path)
-    if local is not None:
-        return os.path.exists(os.path.join(local, "rows", "_SUCCESS"))
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(version_path + "/rows/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    """Numbers of the versions that were written to the end, ascending. Spark's
+    own file-system layer resolves the path, as it does for the tables."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{_VERSION}*/rows/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(int(status.getPath().getParent().getParent().getName()[len(_VERSION):]) for status in found)
 
 
 def current(spark: SparkSession, path: str) -> DataFrame | None:
