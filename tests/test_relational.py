@@ -37,3 +37,19 @@ def test_merged_plan_prunes_columns(spark, sf001):
 
     plan = exploration.fraud_by_product(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "V60" not in plan and "id_38" not in plan
+
+
+def test_mail_domains_are_counted_across_spellings(spark):
+    from txnrisk.operators import explore
+
+    rows = [("A.test", 1), (" a.TEST\t", 0), (" a.test", 0), ("b.test", 0), (None, 1), ("", 0), ("  ", 0)]
+    df = spark.createDataFrame(rows, "P_emaildomain string, isFraud int")
+    found = {r["domain"]: (r["count_fraud"], r["count"]) for r in explore.fraud_by_email_domain(df).collect()}
+    assert found == {"a.test": (1, 3), "b.test": (0, 1), None: (1, 3)}
+
+
+def test_fraud_filter_reaches_the_scan(spark, sf001):
+    from txnrisk.plans import exploration
+
+    plan = exploration.filter_label(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(isFraud,1)" in plan

@@ -63,6 +63,15 @@ def fraud_by_card(df: DataFrame, label: str = LABEL, keep_all: bool = False) ->
     return fraud_counts(df, "card4", label, keep_all=keep_all)
 
 
+def fraud_by_email_domain(df: DataFrame, column: str = "P_emaildomain", label: str = LABEL) -> DataFrame:
+    """domain, count_fraud, count and fraud_rate per mail domain, spelling
+    variants together: surrounding white space of any kind is removed and
+    letters are lower-cased. Blank domains count as null, which has a row too."""
+    name = F.lower(F.regexp_replace(q(column), r"(?U)^\s+|\s+$", ""))
+    domains = df.select(F.nullif(name, F.lit("")).alias("domain"), q(label))
+    return fraud_counts(domains, "domain", label, keep_all=True)
+
+
 def _level_counts(df: DataFrame, cols: Sequence[str], label: str, positive: int) -> DataFrame:
     """(column, level, count_fraud, count) for several columns in one shuffle:
     the columns are unpivoted next to the label and grouped together."""

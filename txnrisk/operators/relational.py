@@ -1,10 +1,10 @@
 """Projections, label filters, key joins and the wide-to-cell reshaping.
 
-The merged table joins transactions to identity records on the key. Both
-inputs are first reduced to one row per key with ``dropDuplicates([key])``:
-the aggregate leaves each side hash-partitioned on the key, so the join that
-follows is a sort-merge join that needs no further exchange (or a broadcast
-when adaptive execution finds one side small).
+The merged table joins transactions to identity records on the key. Repeated
+deliveries are removed with ``dropDuplicates([key])``, of identity records
+before the join and of transactions after it. A sort-merge join leaves its
+rows hash-partitioned on the key, so the second removal needs no further
+exchange.
 """
 
 from __future__ import annotations
@@ -54,9 +54,10 @@ def join_on_key(left: DataFrame, right: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def merge_tables(txn: DataFrame, ident: DataFrame, key: str = KEY) -> DataFrame:
-    """The merged table: repeated deliveries removed on both sides, then an
-    inner join on the key with transaction columns first."""
-    return join_on_key(dedupe(txn, key), dedupe(ident, key), key)
+    """The merged table: one row per key that both sides have, transaction
+    columns first. Repeated transactions are removed after the join, when
+    those without an identity record, most of them, are already gone."""
+    return dedupe(join_on_key(txn, dedupe(ident, key), key), key)
 
 
 def to_cells(df: DataFrame, key: str = KEY, extra_ids: Iterable[str] = ()) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from txnrisk.operators import explore, profile, relational
 from txnrisk.session import run_dir
 from txnrisk.sources import tables
-from txnrisk.sources.staging import combine_scalars, read_staged, write_table
+from txnrisk.sources.staging import combine_scalars, read_staged, stage_table, write_table
 from txnrisk.sources.tables import KEY, LABEL
 
 DROP_INCOMPLETE_COLUMNS = (
@@ -33,9 +33,14 @@ def merged(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.merge_tables(tables.transactions(spark, data_dir), tables.identities(spark, data_dir))
 
 
+def staged_merge(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """M written below ``out`` and read back, for jobs that go over it more than once."""
+    return stage_table(merged(spark, data_dir), f"{out}/merged")
+
+
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table, computed from M (one profiling job decides its columns)."""
-    df, _ = profile.clean_table(merged(spark, data_dir))
+    """The clean table, computed from a staged M (one profiling job decides its columns)."""
+    df, _ = profile.clean_table(staged_merge(spark, data_dir, run_dir(spark, "clean")))
     return df
 
 
@@ -52,13 +57,22 @@ def project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fraud rows of M in cell form."""
-    return relational.to_cells(relational.filter_label(merged(spark, data_dir)))
+    """The fraud rows of M in cell form. Repeated deliveries are equal, so the
+    filter comes first and reaches the scan."""
+    fraud = relational.filter_label(tables.transactions(spark, data_dir))
+    return relational.to_cells(relational.merge_tables(fraud, tables.identities(spark, data_dir)))
 
 
 def preview(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
-    """The first ``n`` rows of M by key, in cell form."""
-    return relational.to_cells(relational.preview(merged(spark, data_dir), n, KEY))
+    """The first ``n`` rows of M by key, in cell form. The keys are found from
+    the key columns alone; only their rows are then read in full."""
+    txn = tables.transactions(spark, data_dir)
+    ident = tables.identities(spark, data_dir)
+    matched = txn.select(KEY).join(ident.select(KEY), KEY, "left_semi").distinct()
+    first = F.broadcast(relational.preview(matched, n, KEY))  # n rows
+    return relational.to_cells(
+        relational.merge_tables(txn.join(first, KEY, "left_semi"), ident.join(first, KEY, "left_semi"))
+    )
 
 
 def merge_transaction_identity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,11 +100,10 @@ def join_on_key(spark: SparkSession, data_dir: str) -> DataFrame:
     ident = tables.identities(spark, data_dir)
     m = relational.merge_tables(txn, ident)
     mult = relational.key_multiplicity(txn, KEY, "a").join(relational.key_multiplicity(ident, KEY, "b"), KEY)
-    cells = relational.to_cells(m)
-    return cells.join(mult, KEY).select(
-        KEY, "column_name", "position", "num_value", "text_value",
-        (F.col("a") * F.col("b")).cast("long").alias("copies"),
-    )
+    mult = mult.select(KEY, (F.col("a") * F.col("b")).cast("long").alias("copies"))
+    # joined before the table grows to one row per cell
+    cells = relational.to_cells(m.join(mult, KEY), extra_ids=["copies"])
+    return cells.select(KEY, "column_name", "position", "num_value", "text_value", "copies")
 
 
 def join_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +136,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts as stored, merged and cleaned."""
     txn = tables.transactions(spark, data_dir)
     ident = tables.identities(spark, data_dir)
-    m = relational.merge_tables(txn, ident)
+    m = staged_merge(spark, data_dir, run_dir(spark, "table_shape"))
     c, _ = profile.clean_table(m)
     return profile.table_shape([("transactions", txn), ("identities", ident), ("merged", m), ("clean", c)])
 
@@ -145,6 +158,11 @@ def fraud_by_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.fraud_by_card(merged(spark, data_dir))
 
 
+def fraud_by_email_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud count, total and fraud rate per purchaser mail domain of M."""
+    return explore.fraud_by_email_domain(merged(spark, data_dir))
+
+
 def fraud_by_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write M, then report fraud per product code and per card network."""
     out = run_dir(spark, "fraud_by_category_report")
@@ -181,7 +199,7 @@ def prune_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of M kept at a 95% rounded non-null share; the pruned table is
     written beside the report."""
     out = run_dir(spark, "prune_sparse_columns")
-    m = merged(spark, data_dir)
+    m = staged_merge(spark, data_dir, out)
     pruned, _ = profile.prune_sparse_columns(m)
     write_table(pruned, f"{out}/pruned")
     return profile.sparse_column_report(m)
