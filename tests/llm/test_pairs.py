@@ -112,3 +112,25 @@ def test_model_beats_word_frequencies_on_held_out_texts(spark, sf001):
     found = suffix_tree_lm.score_documents(documents, F.col("doc_id") % 5 == 1)
     total = found.where("held_out").agg(F.sum("score"), F.sum("base_score"), F.count("*")).first()
     assert total[2] == documents.where("doc_id % 5 = 1").count() and total[0] > total[1]
+
+
+def test_model_knows_the_words_before(spark):
+    rng = random.Random(11)
+    follows = {f"w{i}": f"w{(i * 7 + 3) % 40}" for i in range(40)}
+
+    def text(n):
+        words = ["w0"]
+        while len(words) < n:
+            words.append(follows[words[-1]] if rng.random() < 0.9 else f"w{rng.randrange(40)}")
+        return words
+
+    texts = [text(60) for _ in range(200)] + [sorted(text(60)), None, "never seen words".split()]
+    texts[201:201] = [rng.sample(texts[0], 60)]
+    rows = [(i, None if t is None else " ".join(t)) for i, t in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in suffix_tree_lm.score_documents(documents, F.col("doc_id") >= 200).collect()}
+    # The same words in another order: equal frequencies, but not as likely.
+    assert found[0].base_score == pytest.approx(found[201].base_score)
+    assert found[0].score > found[201].score + 20
+    assert len(found) == len(texts) and (found[202].n_tokens, found[203].n_tokens, found[203].n_known) == (1, 4, 1)
+    assert found[0].train_tokens == 200 * 61

@@ -1,25 +1,23 @@
 """A language model that scores texts with a probabilistic suffix tree.
 
-Words seen in training keep their share of it, less a discount; the tree says
-how that is spread over all words, seen or not. Words never seen count as one
-unknown token, with all that the tree gives to them. The tree predicts a word letter by
-letter (UTF-8 bytes) from the letters before, back to the space that begins
-the word. How far back it looks
-varies: a longer context is kept only if it is frequent and the letters that
-follow it differ clearly from those that follow its own suffix. Scoring
-takes the longest kept suffix; what was never seen there is left to the next
-shorter one.
-
-As a word's probability depends on nothing outside it, each distinct word is
-scored once, however often it occurs. Only the tree's frequent contexts go
-to the tasks; their number has a bound that doesn't depend on the corpus.
+The tree predicts a word from the words before it, and how far back it looks
+varies. A context of up to ``DEPTH`` words is kept only if it has been seen
+often enough and says more about the next word than its own longest kept
+suffix does. Each kept context gives part of its probability to that suffix,
+as large a part as it was followed by many different words. Below all
+contexts are the frequencies of words; words never seen in training count as
+one unknown token there.
+
+Contexts and words are 64-bit hashes in Spark tables, and a text is scored by
+joining its places with them. The only thing sent to the tasks is a sieve, a
+bitmap of fixed size that lets through all contexts that matter and few
+others. What else it lets through finds no partner in the join.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,154 +25,175 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.common import staged
+from txnrisk.llm.hashing import mixed, word_hashes
 
-#: Letters of context at most, so that a context fits a 64-bit number.
-DEPTH = 7
-SPACE, END = 32, 10
+#: Words of context at most.
+DEPTH = 3
+#: Bits of a sieve.
+SIEVE = 1 << 25
 #: The token after the last word of a text.
-END_TOKEN = "\n"
+END = mixed(np.full(1, DEPTH, np.uint64))[0]
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """For every word of every text, and the end of each: the number of the
+    text, the word, and its contexts of 0, 1, ... words. A context is 0 where
+    the text doesn't reach back so far."""
+    words, begins = word_hashes(texts)
+    words = np.insert(words, begins[1:], END)
+    lengths = np.diff(begins) + 1
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    inside = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    contexts = [np.zeros(len(words), np.uint64)]
+    for depth in range(1, DEPTH + 1):
+        longer = np.zeros(len(words), np.uint64)
+        longer[1:] = (contexts[-1][:-1] + words[:-1]) * _FACTOR
+        longer[inside < depth] = 0
+        contexts.append(longer)
+    return text, words, contexts
+
+
+def _passes(sieve: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    at = contexts & np.uint64(SIEVE - 1)
+    return (sieve[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool) & (contexts != 0)
+
+
+def _sieve(contexts: DataFrame) -> np.ndarray:
+    """A bitmap that ``_passes`` all of ``contexts`` (context)."""
+    place = F.col("context").bitwiseAND(F.lit(SIEVE - 1))
+    bit = F.expr("shiftleft(1L, cast(context & 63 as int))")
+    rows = contexts.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    sieve = np.zeros(SIEVE // 64, np.uint64)
+    sieve[rows["at"].to_numpy()] = rows["bits"].to_numpy().astype(np.uint64)
+    return sieve
+
+
+def _longer(pairs: DataFrame) -> DataFrame:
+    """The contexts that ``pairs`` (context, word) are for the next word."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, word = (batch.column(i).to_numpy().astype(np.uint64) for i in range(2))
+            yield pa.RecordBatch.from_arrays([pa.array(((context + word) * _FACTOR).astype(np.int64))], ["context"])
 
-class Tree(NamedTuple):
-    """Kept contexts, sorted, with the share they leave to their suffix, and
-    the sorted (context, next letter) pairs with their log10 probability."""
-
-    contexts: np.ndarray
-    left_over: np.ndarray
-    pairs: np.ndarray
-    scores: np.ndarray
+    return pairs.select("context", "word").mapInArrow(run, "context long")
 
 
-def _steps(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every letter of every word, and the space that ends it: the number
-    of the word, the context as a number and the letter. The end of a text
-    has no space after it."""
-    ended = [b" \n" if w == b"\n" else b" " + w.replace(b"\0", b"\xff") + b" " for w in words]
-    letters = np.frombuffer(b"".join(ended), np.uint8).astype(np.uint64)
-    lengths = np.fromiter(map(len, ended), np.int64, len(ended))
-    word = np.repeat(np.arange(len(ended)), lengths)
-    inside = np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    context = np.zeros(len(letters), np.uint64)
-    for back in range(1, DEPTH + 1):
-        context[back:] |= np.where(inside[back:] >= back, letters[:-back] << np.uint64(8 * (back - 1)), np.uint64(0))
-    real = inside > 0
-    return word[real], context[real], letters[real]
+def _count_words(texts: DataFrame) -> DataFrame:
+    """(word, times) of ``texts`` (text)."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1024):
+                words, times = np.unique(_places(whole.column(0).slice(at, 1024))[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.array(times)], ["word", "times"])
 
-def _suffix(contexts: np.ndarray, depth: int) -> np.ndarray:
-    return contexts & np.uint64((1 << 8 * depth) - 1)
+    return texts.mapInArrow(run, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
 
 
-def count_contexts(words: DataFrame, least_share: float) -> DataFrame:
-    """(context, letter, times) for the contexts of up to ``DEPTH`` letters
-    that make up at least ``least_share`` of all places. ``words``: word, times."""
+def _count_pairs(texts: DataFrame, depth: int, sieve: np.ndarray) -> DataFrame:
+    """(c1, ..., word, times): how often each word follows each context of
+    ``depth`` words that passes the sieve. c1, c2, ... are the context's
+    suffixes of 1, 2, ... words, the last one is the context itself."""
+    names = [*[f"c{k}" for k in range(1, depth + 1)], "word"]
+    shared = texts.sparkSession.sparkContext.broadcast(sieve)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word, context, letter = _steps(batch.column("word").cast(pa.binary()).to_pylist())
-            times = batch.column("times").to_numpy()[word]
-            seen, where = np.unique(context << np.uint64(8) | letter, return_inverse=True)
-            total = np.zeros(len(seen), np.int64)
-            np.add.at(total, where, times)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((seen >> np.uint64(8)).astype(np.int64)), pa.array((seen & np.uint64(255)).astype(np.int32)), pa.array(total)],
-                ["full", "letter", "times"],
-            )
-
-    longest = staged(
-        words.mapInArrow(run, "full long, letter int, times long").groupBy("full", "letter").agg(F.sum("times").alias("times")),
-        "letters",
-    )
-    # Contexts of every length that the place has; the empty one is 0.
-    masks = F.array(*[F.lit((1 << 8 * k) - 1) for k in range(DEPTH + 1)])
-    each = longest.select(F.explode(F.array_distinct(F.transform(masks, lambda m: F.col("full").bitwiseAND(m)))).alias("context"), "letter", "times")
-    counts = staged(each.groupBy("context", "letter").agg(F.sum("times").alias("times")), "contexts")
-    places = counts.where("context = 0").agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
-    frequent = counts.groupBy("context").agg(F.sum("times").alias("_n")).where(F.col("_n") >= places * least_share)
-    return counts.join(frequent.select("context"), "context")
-
-
-def grow(context: np.ndarray, letter: np.ndarray, times: np.ndarray, least_gain: float, prior: float) -> Tree:
-    """Keep the contexts whose next letters would be coded in at least
-    ``least_gain`` nats less than by their longest kept suffix, and smooth
-    each distribution with ``prior`` imagined places shared like the suffix's."""
-    order = np.lexsort((letter, context))
-    context, letter, times = context[order].astype(np.uint64), letter[order].astype(np.int64), times[order].astype(float)
-    starts = np.flatnonzero(np.diff(context, prepend=np.uint64(2**63)))
-    stops = np.append(starts[1:], len(context))
-    tree: dict[int, np.ndarray] = {0: np.full(256, 1 / 256)}
-    left_over: dict[int, float] = {}
-    pairs: list[np.ndarray] = []
-    scores: list[np.ndarray] = []
-    for start, stop in zip(starts, stops):  # a suffix is a smaller number and comes first
-        name, seen, n = int(context[start]), letter[start:stop], times[start:stop]
-        depth = (name.bit_length() + 7) // 8
-        parent = next(tree[s] for d in range(max(depth - 1, 0), -1, -1) if (s := name & ((1 << 8 * d) - 1)) in tree)
-        gain = (n * np.log(n / n.sum() / parent[seen])).sum()
-        if name and gain < least_gain:
-            continue
-        spread = parent * prior
-        spread[seen] += n
-        spread /= n.sum() + prior
-        tree[name] = spread
-        left_over[name] = np.log10(prior / (n.sum() + prior))
-        pairs.append(np.uint64(name) << np.uint64(8) | seen.astype(np.uint64))
-        scores.append(np.log10(spread[seen]))
-    if not pairs:
-        return Tree(np.empty(0, np.uint64), np.empty(0), np.empty(0, np.uint64), np.empty(0))
-    return Tree(np.array(list(left_over), np.uint64), np.array(list(left_over.values())), np.concatenate(pairs), np.concatenate(scores))
-
-
-def _found(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(sorted_values, wanted), max(len(sorted_values) - 1, 0))
-    return at, sorted_values[at] == wanted if len(sorted_values) else np.zeros(len(wanted), bool)
-
-
-def score_words(tree: Tree, words: list[bytes]) -> np.ndarray:
-    """log10 probability of each word with the space after it."""
-    word, context, letter = _steps(words)
-    score = np.zeros(len(word))
-    open_ = np.arange(len(word))
-    for depth in range(DEPTH, -1, -1):
-        suffix = _suffix(context[open_], depth)
-        # A place with fewer letters before it has this suffix at a smaller depth.
-        real = suffix >> np.uint64(8 * (depth - 1)) > 0 if depth else np.ones(len(open_), bool)
-        at, kept = _found(tree.contexts, suffix)
-        kept &= real
-        pair, seen = _found(tree.pairs, suffix << np.uint64(8) | letter[open_])
-        seen &= kept
-        score[open_[seen]] += tree.scores[pair[seen]]
-        unseen = kept & ~seen
-        score[open_[unseen]] += tree.left_over[at[unseen]]
-        open_ = open_[~seen]
-    score[open_] += np.log10(1 / 256)
-    return np.bincount(word, score, len(words))
-
-
-def _tokens(documents: DataFrame, held_out: Column) -> DataFrame:
-    """The distinct tokens of each row with how often they occur."""
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1024):
+                _, words, contexts = _places(whole.column(0).slice(at, 1024))
+                real = _passes(shared.value, contexts[depth])
+                columns = [pa.array(c[real].astype(np.int64)) for c in [*contexts[1 : depth + 1], words]]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    return texts.mapInArrow(run, ", ".join(f"{n} long" for n in names)).groupBy(*names).agg(F.count("*").alias("times"))
+
+
+def _with_suffix_share(pairs: DataFrame, depth: int, levels: list[DataFrame]) -> DataFrame:
+    """Add ``below``: the word's probability after the longest kept suffix
+    of the context. A word that follows a context also follows its suffixes."""
+    shares = []
+    for k in range(depth):
+        level = levels[k].select(F.col("context").alias(f"_c{k}"), F.col("word").alias(f"_w{k}"), F.col("share").alias(f"_p{k}"))
+        same = F.col("word") == F.col(f"_w{k}")
+        pairs = pairs.join(level, same & (F.col(f"c{k}") == F.col(f"_c{k}")) if k else same, "left").drop(f"_c{k}", f"_w{k}")
+        shares.insert(0, F.col(f"_p{k}"))
+    return pairs.withColumn("below", F.coalesce(*shares)).drop(*[f"_p{k}" for k in range(depth)])
+
+
+def _kept_contexts(found: DataFrame, depth: int, levels: list[DataFrame], least_times: int, least_gain: float) -> DataFrame:
+    """(context, places, followers) of the contexts worth keeping: those seen
+    ``least_times`` that would have coded the words after them in at least
+    ``least_gain`` nats less than their longest kept suffix. Each place is
+    coded as if it had not been counted itself, or rare words would make any
+    context look good."""
+    context = F.col(f"c{depth}").alias("context")
+    once = F.coalesce(F.sum(F.when(F.col("word").isNull(), F.col("times"))), F.lit(0))
+    spread = found.groupBy(context).agg(F.sum("times").alias("places"), F.sum("followers").alias("followers"), once.alias("once"))
+    spread = spread.where(F.col("places") >= least_times)
+    again = _with_suffix_share(found.where("word IS NOT NULL").drop("followers"), depth, levels)
+    gain = F.expr("times * ln((times - 1 + followers * below) / ((places - 1 + followers) * below))")
+    gains = again.select(context, "times", "below").join(spread, "context").groupBy("context", "places", "followers", "once").agg(F.sum(gain).alias("gain"))
+    total = F.expr("gain + once * ln(followers / (places - 1 + followers))")
+    return gains.where(total >= least_gain).select("context", "places", "followers")
+
+
+def grow(texts: DataFrame, words: DataFrame, least_times: int, least_gain: float) -> tuple[list[DataFrame], list[np.ndarray]]:
+    """The tree over ``texts`` (text): for each length of context a table
+    (context, word, share, gain, rest), and a sieve of the contexts in it.
+
+    ``words`` (word, times, share) stands for the empty context. ``share`` is
+    the word's probability after the context, ``gain`` its log10 less that
+    after the longest kept suffix, and ``rest`` the log10 of what the context
+    leaves to that suffix."""
+    levels, sieves = [words.withColumn("context", F.lit(0).cast("long"))], []
+    pairs = levels[0]
+    for depth in range(1, DEPTH + 1):
+        # A frequent context is a frequent pair of the length before.
+        counts = _count_pairs(texts, depth, _sieve(_longer(pairs.where(F.col("times") >= least_times))))
+        # Words that follow only once all gain the same; they become one row.
+        again = F.when(F.col("times") > 1, F.col("word")).alias("word")
+        found = counts.groupBy(*[f"c{k}" for k in range(1, depth + 1)], again).agg(F.sum("times").alias("times"), F.count("*").alias("followers"))
+        found = staged(found, f"pairs{depth}")
+        kept = staged(_kept_contexts(found, depth, levels, least_times, least_gain), f"kept{depth}")
+        sieves.append(_sieve(kept))
+        own = _count_pairs(texts, depth, sieves[-1]).join(kept.withColumnRenamed("context", f"c{depth}"), f"c{depth}")
+        own = _with_suffix_share(own, depth, levels).withColumn("share", F.expr("(times + followers * below) / (places + followers)"))
+        gain, rest = F.expr("log10(share / below)").alias("gain"), F.expr("log10(followers / (places + followers))").alias("rest")
+        levels.append(staged(own.select(F.col(f"c{depth}").alias("context"), "word", "share", gain, rest), f"level{depth}"))
+        pairs = found.where("word IS NOT NULL").withColumnRenamed(f"c{depth}", "context")
+    return levels, sieves
+
+
+def _tokens(documents: DataFrame, held_out: Column, sieves: list[np.ndarray]) -> DataFrame:
+    """What each row of ``documents`` has to look up, and how often (n): its
+    words with context 0, and for each longer context that passes its sieve
+    the pair with the word and the context alone, with word 0."""
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    schema = f"row long, {documents.select('doc_id').schema.simpleString()[7:-1]}, held_out boolean, word string, n int"
+    schema = f"row long, {documents.select('doc_id').schema.simpleString()[7:-1]}, held_out boolean, context long, word long, n long"
+    shared = documents.sparkSession.sparkContext.broadcast(sieves)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
-                counted = [Counter((t or b"").lower().split()) for t in batch.column("text").cast(pa.binary()).to_pylist()]
-                for c in counted:
-                    c[END_TOKEN.encode()] = 1
-                index = pa.array(np.repeat(np.arange(len(counted)), [len(c) for c in counted]))
-                words = pa.array([w for c in counted for w in c], pa.binary()).cast(pa.string())
-                times = pa.array([n for c in counted for n in c.values()], pa.int32())
-                own = [batch.column(i).take(index) for i in range(3)]
-                yield pa.RecordBatch.from_arrays([*own, words, times], ["row", "doc_id", "held_out", "word", "n"])
+            for at in range(0, whole.num_rows, 512):
+                batch = whole.slice(at, 512)
+                text, words, contexts = _places(batch.column("text"))
+                parts = [(text, contexts[0], words)]
+                for sieve, context in zip(shared.value, contexts[1:]):
+                    real = _passes(sieve, context)
+                    parts += [(text[real], context[real], w) for w in (words[real], np.zeros(real.sum(), np.uint64))]
+                text, context, word = (np.concatenate(x) for x in zip(*parts))
+                _, first, n = np.unique(mixed(mixed(context + text.astype(np.uint64) * _FACTOR) + word), return_index=True, return_counts=True)
+                first, n = (x[np.argsort(first)] for x in (first, n))
+                own = [batch.column(i).take(pa.array(text[first])) for i in range(3)]
+                looked_up = [pa.array(x[first].astype(np.int64)) for x in (context, word)]
+                yield pa.RecordBatch.from_arrays([*own, *looked_up, pa.array(n)], ["row", "doc_id", "held_out", "context", "word", "n"])
 
     return rows.mapInArrow(run, schema)
 
 
-def score_documents(
-    documents: DataFrame, held_out: Column, least_share: float = 2e-5, least_gain: float = 20.0, prior: float = 4.0
-) -> DataFrame:
+def score_documents(documents: DataFrame, held_out: Column, least_times: int = 16, least_gain: float = 20.0) -> DataFrame:
     """Train on the rows of ``documents`` (doc_id, text) where ``held_out``
     isn't true, and score all rows.
 
@@ -182,42 +201,39 @@ def score_documents(
     held_out, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (log10 probability under token frequencies, half a time added
     to each) and score (log10 probability under the model). Null counts
-    as an empty text, which is its end alone. At most ``DEPTH / least_share``
-    contexts are kept. With nothing to train on, every token is unknown and sure.
+    as an empty text, which is its end alone. How often a context must be
+    seen doesn't depend on the size of the corpus, so the tree grows with it.
+    With nothing to train on, every token is unknown and sure.
     """
-    tokens = _tokens(documents, held_out)
-    words = staged(tokens.groupBy("word").agg(F.sum(F.when(~F.col("held_out"), F.col("n")).otherwise(0)).alias("times")), "words")
-    of_times = [F.count_if(F.col("times") > 0), F.count_if(F.col("times") == 1), F.count_if(F.col("times") == 2)]
+    texts = documents.where(~F.coalesce(held_out, F.lit(False))).select("text")
+    words = staged(_count_words(texts), "words")
+    of_times = [F.count("*"), F.count_if(F.col("times") == 1), F.count_if(F.col("times") == 2)]
     total, distinct, once, twice = words.agg(F.coalesce(F.sum("times"), F.lit(0)), *of_times).first()
-
-    counts = count_contexts(words.where("times > 0"), least_share).toPandas()
-    tree = grow(counts["context"].to_numpy(), counts["letter"].to_numpy(), counts["times"].to_numpy(), least_gain, prior)
-    shared = documents.sparkSession.sparkContext.broadcast(tree)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = score_words(shared.value, batch.column("word").cast(pa.binary()).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], ["word", "times", "score"])
-
-    known = staged(words.mapInArrow(run, "word string, times long, score double"), "scored")
-    # Each seen word gives up a part of one occurrence, which the tree shares out
-    # again. What it would give to words never seen is the chance of meeting one.
-    spelled = F.pow(F.lit(10.0), F.col("score"))
-    covered = known.where("times > 0").agg(F.coalesce(F.sum(spelled), F.lit(0.0))).first()[0]
+    # Each seen word gives up a part of one occurrence. Together that is the
+    # chance of meeting a word never seen.
     discount = (once or 1) / ((once or 1) + 2 * (twice or 1))
-    rest, places = discount * distinct, float(total or 1)
-    unseen = max(rest * (1 - covered), 0.5) / places if total else 1.0
-    seen = (F.col("times") - F.lit(discount) + F.lit(rest) * spelled) / F.lit(places)
-    known = known.withColumn("score", F.log10(F.when(F.col("times") > 0, seen).otherwise(unseen)))
-    base = F.log10((F.col("times") + 0.5) / F.lit(total + 0.5 * (distinct + 1)))
+    unseen = discount * distinct / total if total else 1.0
+    base_unseen = 0.5 / (total + 0.5 * (distinct + 1))
+    words = words.withColumn("share", (F.col("times") - F.lit(discount)) / F.lit(float(total or 1)))
+    levels, sieves = grow(texts, words, least_times, least_gain)
+
+    # A place scores as an unknown word, and what each table adds to that.
+    none = F.lit(0.0)
+    added = [levels[0].select("context", "word", F.log10(2 * F.col("times") + 1).alias("base"), F.log10(F.col("share") / F.lit(unseen)).alias("more"))]
+    for level in levels[1:]:
+        added.append(level.select("context", "word", none.alias("base"), (F.col("gain") - F.col("rest")).alias("more")))
+        added.append(level.groupBy("context").agg(F.first("rest").alias("more")).select("context", F.lit(0).cast("long").alias("word"), none.alias("base"), "more"))
+    a_word, n = F.col("context") == 0, F.col("n")
+    n_tokens = F.sum(F.when(a_word, n).otherwise(0))
     return (
-        tokens.join(known, "word")
+        _tokens(documents, held_out, sieves)
+        .join(reduce(DataFrame.unionAll, added), ["context", "word"], "left")
         .groupBy("row", "doc_id", "held_out")
         .agg(
-            F.sum("n").alias("n_tokens"),
-            F.sum(F.when(F.col("times") > 0, F.col("n")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("n") * base).alias("base_score"),
-            F.sum(F.col("n") * F.col("score")).alias("score"),
+            n_tokens.alias("n_tokens"),
+            F.sum(F.when(a_word & F.col("more").isNotNull(), n).otherwise(0)).alias("n_known"),
+            (n_tokens * F.log10(F.lit(base_unseen)) + F.sum(n * F.coalesce("base", none))).alias("base_score"),
+            (n_tokens * F.log10(F.lit(unseen)) + F.sum(n * F.coalesce("more", none))).alias("score"),
         )
         .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
     )
