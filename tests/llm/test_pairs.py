@@ -134,3 +134,14 @@ def test_model_knows_the_words_before(spark):
     assert found[0].score > found[201].score + 20
     assert len(found) == len(texts) and (found[202].n_tokens, found[203].n_tokens, found[203].n_known) == (1, 4, 1)
     assert found[0].train_tokens == 200 * 61
+
+
+def test_a_context_counts_in_a_corpus_of_any_size(spark):
+    rng = random.Random(13)
+    texts = [" ".join(rng.choices([f"word{i}" for i in range(200)], k=500)) for _ in range(1000)]
+    for text in range(40):
+        texts[text] += " left right"
+    rows = [*enumerate(texts), (-1, "left right"), (-2, "right left")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.score for r in suffix_tree_lm.score_documents(documents, F.col("doc_id") < 0).collect()}
+    assert found[-1] > found[-2] + 3
