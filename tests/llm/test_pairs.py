@@ -27,13 +27,13 @@ def test_lines_repeat_the_earliest_within_an_edit(spark):
         i, kind = rng.randrange(len(line)), rng.randrange(4)
         return [line, line[:i] + "Q" + line[i:], line[:i] + line[i + 1 :], line[:i] + "R" + line[i + 1 :]][kind]
 
-    texts = ["\n".join(edited(rng.choice(stems)) for _ in range(rng.randrange(5))) for _ in range(60)] + [None, "", "}\n}"]
+    texts = ["\n".join(edited(rng.choice(stems)) for _ in range(rng.randrange(5))) for _ in range(60)] + [None, "", "}\n}\n\n", "Yes.\nYes!\n }", "Yes."]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     lines = [(d, i, x.strip(" ")) for d, t in enumerate(texts) for i, x in enumerate((t or "").split("\n"))]
-    lines = [line for line in lines if len(line[2]) >= 20]
+    lines = [line for line in lines if line[2]]
     expected = {}
     for k, (d, i, x) in enumerate(lines):
-        near = min(((e, a, b) for a, b, y in lines[:k] if (e := _edits(x, y)) < 2), default=None)
+        near = min(((e, a, b) for a, b, y in lines[:k] if (e := _edits(x, y)) < (2 if min(len(x), len(y)) >= 20 else 1)), default=None)
         if near:
             expected[d, i] = near
     found = line_dedup.repeated_lines(documents).collect()

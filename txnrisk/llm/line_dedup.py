@@ -29,8 +29,8 @@ PIECE = 256
 _HERE = ["doc_id", "version", "line_no"]
 
 
-def _lines(documents: DataFrame, least_chars: int) -> DataFrame:
-    """The lines to compare, trimmed, with their place. ``version`` tells
+def _lines(documents: DataFrame) -> DataFrame:
+    """The lines that aren't blank, trimmed, with their place. ``version`` tells
     apart rows that have a doc_id in common but not the text."""
     lines = documents.select(
         "doc_id",
@@ -41,7 +41,7 @@ def _lines(documents: DataFrame, least_chars: int) -> DataFrame:
         lines.withColumn("line", F.btrim("_raw", F.lit(" \t\n\x0b\f\r")))
         .drop("_raw")
         .withColumn("n", F.length("line"))
-        .where(F.col("n") >= least_chars)
+        .where(F.col("n") > 0)
     )
 
 
@@ -114,14 +114,15 @@ def repeated_lines(documents: DataFrame, least_chars: int = 20) -> DataFrame:
     line doesn't count. An equal earlier line is named before one that is an
     edit away, and of several the earliest.
 
-    Lines of fewer than ``least_chars`` characters are never repeats: a
-    closing bracket or a "Yes." is ordinary text, and one edit makes another
-    word of it. Null and empty texts have no lines to compare. Rows equal in
+    Lines of fewer than ``least_chars`` characters repeat only equal lines, as
+    one edit makes another word of a "Yes.". Blank lines are never repeats.
+    Null and empty texts have no lines to compare. Rows equal in
     doc_id and text are one document. An empty table gives an empty result.
     """
-    lines = _lines(documents, least_chars)
+    lines = _lines(documents)
+    long_enough = F.col("n") >= least_chars
     hashed = staged(
-        lines.select(*_HERE, F.xxhash64("line").alias("hash"), _half_keys(F.col("line"), F.col("n")).alias("keys")),
+        lines.select(*_HERE, F.xxhash64("line").alias("hash"), F.when(long_enough, _half_keys(F.col("line"), F.col("n"))).alias("keys")),
         "lines",
     )
     here = F.struct(*_HERE)
