@@ -67,6 +67,12 @@ def test_secrets_are_found_through_layers():
     assert secret_scan.find_secrets("") == secret_scan.find_secrets("token=short secret=token: abcdefgh") == []
 
 
+def test_each_place_of_a_wrapped_secret_is_found():
+    plain = "password = 'made-up-value'"  # invented for this test
+    run = base64.b64encode(urllib.parse.quote(plain).encode()).decode()
+    assert secret_scan.find_secrets(f"{run} and {run}") == [(0, 0, len(run)), (len(run) + 5, 0, 2 * len(run) + 5)]
+
+
 def test_quality_measures_equal_plain_python(documents):
     judged = quality.judge(documents).collect()
     assert len(judged) == documents.count()

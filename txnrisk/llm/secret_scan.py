@@ -118,15 +118,16 @@ def _from_base64(layer: Layer) -> list[Layer]:
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """Secrets in ``text`` at any depth: (start, place in KINDS, end), sorted.
     A secret inside a base64 run is reported as the whole run."""
-    spans, work, seen = set(), [Layer(text)], {text}
+    spans, work, seen = set(), [Layer(text)], set()
     while work:
         layer = work.pop()
         spans.update((a, kind, b) for start, kind, end in scan(layer.text) for a, b in [layer.span(start, end)])
         plain = _without_escapes(layer)
         for inner in [*([plain] if plain else []), *_from_base64(layer)]:
-            place = inner.begins if isinstance(inner.begins, int) else None
-            if (inner.text, place) not in seen and inner.text != text:
-                seen.add((inner.text, place))
+            # The same text elsewhere in the original is another find.
+            known = (inner.text, inner.span(0, len(inner.text))) if inner.text else ""
+            if known and known not in seen and inner.text != text:
+                seen.add(known)
                 work.append(inner)
     return sorted(spans)
 
