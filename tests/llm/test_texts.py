@@ -4,6 +4,7 @@ import base64
 import gzip
 import json
 import os
+import random
 import re
 import urllib.parse
 from collections import Counter
@@ -73,6 +74,23 @@ def test_each_place_of_a_wrapped_secret_is_found():
     assert secret_scan.find_secrets(f"{run} and {run}") == [(0, 0, len(run)), (len(run) + 5, 0, 2 * len(run) + 5)]
 
 
+def test_secrets_are_found_in_wrapped_base64():
+    # All texts and secrets are invented for this test.
+    rng = random.Random(2)
+    noise = " ".join(str(rng.random()) for _ in range(20))
+    plain = f"{'x' * 50} password = 'made-up-value' \u00a0 \U0001f469\u200d\U0001f467 {noise}"
+    for data in (plain.encode(), gzip.compress(plain.encode())):
+        for end in ("\n", "\r\n"):
+            for width in (64, 76):
+                run = base64.b64encode(data).decode()
+                wrapped = end.join(run[i : i + width] for i in range(0, len(run), width))
+                for before, after in (("", ""), ("-----BEGIN DATA-----" + end, end + "-----END DATA-----"), ("Hello" + end, end + "Regards"), ("data: ", "")):
+                    found = secret_scan.find_secrets(before + wrapped + after)
+                    assert (len(before), 0, len(before) + len(wrapped)) in found
+    whole = base64.b64encode("token=made-up-value\u00a0".encode()).decode()
+    assert secret_scan.find_secrets(whole) == [(0, 0, len(whole))]
+
+
 def test_quality_measures_equal_plain_python(documents):
     judged = quality.judge(documents).collect()
     assert len(judged) == documents.count()

@@ -14,6 +14,7 @@ import binascii
 import hashlib
 import re
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_NEXT_LINE = re.compile(r"\r?\n([A-Za-z0-9+/_-]+={0,2})")
+_LINE_BEFORE = re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]+)\r?\n\Z")
 #: Compressed data that unpacks to more bytes than this is left packed.
 MOST_UNPACKED = 1 << 26
 
@@ -99,19 +102,45 @@ def _unpacked(data: bytes) -> bytes:
     return data
 
 
+def _wrapped(text: str) -> Iterator[tuple[int, int]]:
+    """Where base64 may go on over line breaks: lines of one width and a last
+    one that may be shorter. The first may begin after other text, and a word
+    before or after the lines may not belong to them, so each is tried both
+    with and without."""
+    done = 0
+    for m in _BASE64.finditer(text):
+        if m.start() < done:
+            continue
+        lines, width = [m.span()], len(m[0])
+        inside = m.start() > 0 and text[m.start() - 1] != "\n"
+        while text[lines[-1][1] - 1] != "=" and (line := _NEXT_LINE.match(text, lines[-1][1])):
+            size = len(line[1])
+            if inside and len(lines) == 1:
+                width = size
+            if size > width:
+                break
+            lines.append(line.span(1))
+            if size < width:
+                break
+        done = lines[-1][0]
+        before = None if inside else _LINE_BEFORE.search(text, max(0, m.start() - 18), m.start())
+        pieces = [*([before.span(1)] if before else []), *lines]
+        skipped = range(2 if before or inside else 1)
+        yield from {(pieces[i][0], end) for i in skipped for _, end in pieces[-2:] if i + 1 < len(pieces) and end > pieces[i][1]}
+
+
 def _from_base64(layer: Layer) -> list[Layer]:
     """What the layer's base64 runs hold, where that is text."""
     found = []
-    for m in _BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
+    for start, end in [*(m.span() for m in _BASE64.finditer(layer.text)), *_wrapped(layer.text)]:
+        run = layer.text[start:end].replace("\r", "").replace("\n", "").rstrip("=").replace("-", "+").replace("_", "/")
         if len(run) % 4 == 1:
             continue
         try:
             text = _unpacked(base64.b64decode(run + "=" * (-len(run) % 4))).decode("utf-8")
         except (binascii.Error, UnicodeDecodeError):
             continue
-        if text.replace("\n", "").replace("\t", "").replace("\r", "").isprintable():
-            found.append(Layer(text, *layer.span(m.start(), m.end())))
+        found.append(Layer(text, *layer.span(start, end)))
     return found
 
 
