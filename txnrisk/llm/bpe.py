@@ -134,7 +134,7 @@ def tokenizer(definition: str) -> MergeTokenizer:
     return MergeTokenizer(definition)
 
 
-def _shared(documents: DataFrame, path: str) -> object:
+def share_tokenizer(documents: DataFrame, path: str) -> object:
     """The tokenizer file for all tasks. It is read here, as executors may not
     see the folder; a vocabulary is a few MB whatever the corpus."""
     with open(path, encoding="utf-8") as file:
@@ -144,7 +144,7 @@ def _shared(documents: DataFrame, path: str) -> object:
 def encode_documents(documents: DataFrame, tokenizer_path: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` columns and ``ids``, the token ids of each whole text. Null
     and empty texts have none. Rows stay as many as they were."""
-    definition = _shared(documents, tokenizer_path)
+    definition = share_tokenizer(documents, tokenizer_path)
 
     def make() -> object:
         encode = tokenizer(definition.value).encode
@@ -155,7 +155,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, keep: tuple[str,
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` columns and ``text``, decoded from the column ``ids``."""
-    definition = _shared(encoded, tokenizer_path)
+    definition = share_tokenizer(encoded, tokenizer_path)
 
     def make() -> object:
         decode = tokenizer(definition.value).decode
@@ -168,7 +168,7 @@ def digest_round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """doc_id, n_tokens and the SHA-256 of each text's ids (decimal, one space
     between them) and of what they decode to (UTF-8), to compare corpora and
     tokenizer versions without storing tokens."""
-    definition = _shared(documents, tokenizer_path)
+    definition = share_tokenizer(documents, tokenizer_path)
 
     def make() -> object:
         known = tokenizer(definition.value)

@@ -14,7 +14,10 @@ from txnrisk.llm import (
     line_dedup,
     mixing,
     one_bit_search,
+    packing,
+    phrases,
     quality,
+    resampling,
     secret_scan,
     shingle_join,
     suffix_tree_lm,
@@ -84,3 +87,22 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of near copies that each document belongs to."""
     return shingle_join.link_documents(read(spark, data_dir, "documents"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of each language of the documents."""
+    return phrases.collocations(read(spark, data_dir, "documents"))
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts."""
+    drawn = resampling.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    pieces = packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packing.with_checksums(pieces).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
