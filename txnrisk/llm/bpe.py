@@ -51,22 +51,23 @@ class MergeTokenizer:
         self._strings = {i: token for token, i in vocab.items()}
         self._strings |= {t["id"]: t["content"] for t in parts["added_tokens"]}
         self._special = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self._ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(model["merges"])}
-        self._joined = [vocab[a + b] for a, b in model["merges"]]
+        self.ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(model["merges"])}
+        self.joined = [vocab[a + b] for a, b in model["merges"]]
         self._word = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self._word_or_line = regex.compile(rf"\n|{self._word.pattern}")
         self._space = regex.compile(r"\p{White_Space}+")
         self._control = regex.compile(r"[\x1c-\x1f]")
         self._parts = regex.compile("|".join(map(regex.escape, sorted(self._special, key=len, reverse=True))) or r"(?!)")
         end = model["end_of_word_suffix"]
         letters = _byte_letters()
-        self._inner = [vocab[x] for x in letters]
-        self._last = [vocab[x + end] for x in letters]
-        self._word_tokens = functools.lru_cache(WORDS_KEPT)(self._of_word)
+        self.inner = [vocab[x] for x in letters]
+        self.last = [vocab[x + end] for x in letters]
+        self.encode_word = functools.lru_cache(WORDS_KEPT)(self._of_word)
         self._tokens = functools.lru_cache(WORDS_KEPT)(self._of_run)
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply the merges to one word's symbols, in place and by rank."""
-        ranks, joined = self._ranks, self._joined
+        ranks, joined = self.ranks, self.joined
         last = len(symbols) - 1
         before, after = list(range(-1, last)), list(range(1, last + 2))
         # An entry is a pair's rank and, in the low bits, where its left symbol is.
@@ -92,17 +93,27 @@ class MergeTokenizer:
 
     def _of_word(self, word: str) -> list[int]:
         data = word.encode()
-        symbols = [self._inner[b] for b in data[:-1]]
-        symbols.append(self._last[data[-1]])
+        symbols = [self.inner[b] for b in data[:-1]]
+        symbols.append(self.last[data[-1]])
         return self.merge(symbols)
 
+    @staticmethod
+    def _lowered(text: str) -> str:
+        # Lower-casing goes letter by letter: a final sigma is no special case.
+        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+    def split_lines(self, text: str) -> list[str]:
+        """The words of a text without special tokens, and its line ends."""
+        return self._word_or_line.findall(self._lowered(text))
+
+    def has_special(self, text: str) -> bool:
+        return self._parts.search(text) is not None
+
     def _of_run(self, run: str) -> tuple[int, ...]:
         """Tokens of a stretch of text without white space."""
-        # Lower-casing goes letter by letter: a final sigma is no special case.
-        lowered = unicodedata.normalize("NFC", run).replace("Σ", "σ").lower()
         tokens: list[int] = []
-        for word in self._word.findall(lowered):
-            tokens += self._word_tokens(word)
+        for word in self._word.findall(self._lowered(run)):
+            tokens += self.encode_word(word)
         return tuple(tokens)
 
     def encode(self, text: str) -> list[int]:

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.llm.batch_bpe import BatchEncoder, spread
 from txnrisk.llm.bpe import share_tokenizer, tokenizer
 from txnrisk.llm.common import shuffled_bucket, staged, with_totals_before
 from txnrisk.llm.interning import byte_set, find_words, intern, slices
@@ -35,23 +36,18 @@ ROUND_RUN = 1024
 _SPACES = byte_set(range(9, 14), 32)
 
 
-def _ids(texts: pa.Array, encode: object, end: int) -> pa.ListArray:
+def _ids(texts: pa.Array, encoder: BatchEncoder, end: int) -> pa.ListArray:
     """Token ids of each text and ``end`` after them. Each distinct run of
     characters between white space is encoded once."""
     words = find_words(texts, _SPACES)
     number, owners, _ = intern(words.data, words.starts, words.lengths)
     data = memoryview(words.data)
     spans = zip(words.starts[owners].tolist(), words.lengths[owners].tolist())
-    tokens = [encode(str(data[a : a + n], "utf-8")) for a, n in spans]
-    sizes = np.array([len(t) for t in tokens], np.int64)
-    flat = np.fromiter((i for t in tokens for i in t), np.int32, int(sizes.sum()))
+    tokens, sizes = encoder.encode([str(data[a : a + n], "utf-8") for a, n in spans])
     counts = sizes[number]
-    upto = np.concatenate([[0], np.cumsum(counts)])
-    ids = flat[np.repeat((np.cumsum(sizes) - sizes)[number] - upto[:-1], counts) + np.arange(upto[-1])]
-    ends = upto[words.begins[1:]]
-    return pa.ListArray.from_arrays(
-        pa.array(np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]), pa.int32()), pa.array(np.insert(ids, ends, end))
-    )
+    upto = np.concatenate([[0], np.cumsum(counts)])[words.begins]
+    ids = np.insert(tokens[spread((np.cumsum(sizes) - sizes)[number], counts)], upto[1:], end)
+    return pa.ListArray.from_arrays(pa.array(upto + np.arange(len(upto)), pa.int32()), pa.array(ids, pa.int32()))
 
 
 def encode_for_packing(documents: DataFrame, tokenizer_path: str, end: int) -> DataFrame:
@@ -63,10 +59,10 @@ def encode_for_packing(documents: DataFrame, tokenizer_path: str, end: int) -> D
     names = ["row", "doc_id", "source", "doc_tokens", "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(definition.value).encode
+        encoder = BatchEncoder(tokenizer(definition.value))
         for whole in batches:
-            for batch in slices(whole, "text"):
-                ids = _ids(batch.column("text"), encode, end)
+            for batch in slices(whole, "text", size=8 << 20):
+                ids = _ids(batch.column("text"), encoder, end)
                 sizes = pa.array(np.diff(ids.offsets.to_numpy()).astype(np.int64))
                 yield pa.RecordBatch.from_arrays([*batch.columns[:3], sizes, ids], names)
 
@@ -88,7 +84,7 @@ def _queues(encoded: DataFrame, packet: int) -> DataFrame:
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     )
     rows = sized.count()
-    hashed = sized.withColumn("_hash", F.xxhash64("doc_id", "doc_tokens")).withColumn("_bucket", shuffled_bucket(F.col("_hash"), rows))
+    hashed = sized.withColumn("_hash", F.xxhash64("doc_id", "doc_tokens")).withColumn("_bucket", shuffled_bucket(F.col("_hash"), rows, 4096))
     numbered = hashed.join(sources, F.expr(f"source <=> _source AND row % {SALTS} = _salt"))
     queued = with_totals_before(numbered, "source_no", "_bucket", ["_hash", "doc_id", "row"], "doc_tokens")
     return queued.select(

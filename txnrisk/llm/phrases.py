@@ -110,7 +110,7 @@ def _local_candidates(texts: DataFrame, shares: dict[str, int], least: int, long
             yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([None], pa.int64()), pa.array([wanted - 1])], ["lang", "phrase", "surplus"])
             for at in range(0, len(hashes), 1 << 16):
                 part = [pa.array(x[at : at + (1 << 16)]) for x in (hashes, surplus)]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part[0])), *part], ["lang", "phrase", "surplus"])
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part[0]), pa.string()), *part], ["lang", "phrase", "surplus"])
 
     return texts.mapInArrow(run, "lang string, phrase long, surplus long").groupBy("lang", "phrase").agg(F.sum("surplus").alias("surplus"))
 
@@ -147,7 +147,7 @@ def _exact_counts(texts: DataFrame, sieve: np.ndarray, longest: int) -> DataFram
             for length, _, first, count in _runs(words, longest, lambda hashes, _: _passes(shared.value, hashes)):
                 spans = zip(words.starts[first].tolist(), (words.starts + words.lengths)[first + length - 1].tolist())
                 phrases = pa.array([str(data[a:b], "utf-8") for a, b in spans], pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(first)), phrases, pa.array(np.full(len(first), length)), pa.array(count)], names)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(first), pa.string()), phrases, pa.array(np.full(len(first), length)), pa.array(count)], names)
 
     counts = texts.mapInArrow(run, "lang string, phrase string, n_words long, times long")
     return counts.groupBy("lang", "phrase", "n_words").agg(F.sum("times").alias("times"))
