@@ -130,7 +130,7 @@ def test_batches_are_encoded_like_single_words(tokenizer_path):
         known = bpe.MergeTokenizer(file.read())
     runs = ["".join(rng.choice("aBthein'sé1.́漢Σ\x1c\x00\x85") for _ in range(rng.randrange(1, 60))) for _ in range(3000)]
     runs += ["<|endoftext|>", "a<|startoftext|>B", "word" * 30]
-    ids, sizes = BatchEncoder(known).encode(runs)
+    ids, sizes = BatchEncoder(known).encode("".join(f"{r}\n" for r in runs))
     assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [known.encode(r) for r in runs]
 
 

@@ -8,14 +8,13 @@ until no row has a pair left to join. The tokens are those that
 
 from __future__ import annotations
 
-from itertools import chain
-
 import numpy as np
+import pyarrow as pa
 
 from txnrisk.llm.bpe import MergeTokenizer
 
 #: Longest words, in bytes, of each matrix. Longer ones are merged by themselves.
-WIDTHS = 8, 16, 40
+WIDTHS = 4, 7, 10, 16, 40
 _NONE = np.iinfo(np.int32).max
 
 
@@ -27,7 +26,9 @@ class BatchEncoder:
         order = np.argsort(keys)
         self._keys, self._order = keys[order], np.array([*known.ranks.values()], np.int32)[order]
         self._joined = np.array(known.joined, np.int32)
-        self._inner, self._last = np.array(known.inner, np.int32), np.array(known.last, np.int32)
+        # The symbols a word can begin with: a byte, a last byte (from 256 on), or none.
+        self._letters = np.array([*known.inner, *known.last, -1], np.int32)
+        self._first_ranks = self._ranks(self._letters[:, None], self._letters[None, :])
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Ranks of pairs of symbols, ``_NONE`` for those that don't merge."""
@@ -39,10 +40,10 @@ class BatchEncoder:
         """Token ids of words of at most ``width`` bytes, a row each, -1 after the last."""
         column = np.arange(width + 1)
         place = np.minimum(starts[:, None] + column, len(data) - 1)
-        symbols = np.where(column < lengths[:, None], self._inner[data[place]], -1)
+        letters = np.where(column < lengths[:, None], data[place], np.int16(512))
         rows = np.arange(len(starts))
-        symbols[rows, lengths - 1] = self._last[data[starts + lengths - 1]]
-        ranks = self._ranks(symbols[:, :-1], symbols[:, 1:])
+        letters[rows, lengths - 1] += 256
+        symbols, ranks = self._letters[letters], self._first_ranks[letters[:, :-1], letters[:, 1:]]
         done = np.full((len(starts), width), -1, np.int32)
         while len(rows):
             best = ranks.argmin(axis=1)
@@ -62,12 +63,12 @@ class BatchEncoder:
             ranks[each, best - 1] = self._ranks(symbols[each, best - 1], symbols[each, best])
         return done
 
-    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all ``words`` in a row, and how many each has."""
-        encoded = [w.encode() for w in words]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(words))
-        starts = np.cumsum(lengths) - lengths
-        data = np.frombuffer(b"".join(encoded), np.uint8)
+    def _words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all ``words`` in a row, and how many each has. A line end has none."""
+        ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+        data = np.frombuffer(words.buffers()[2], np.uint8)
+        starts, lengths = ends[:-1], np.diff(ends)
+        lengths = np.where(data[starts] == 10, 0, lengths)
         sizes = np.zeros(len(words), np.int64)
         parts, low = [], 0
         for width in WIDTHS:
@@ -77,7 +78,7 @@ class BatchEncoder:
             parts.append((rows, found[found >= 0]))
             low = width
         for row in np.flatnonzero(lengths > low).tolist():
-            ids = self._known.encode_word(words[row])
+            ids = self._known.encode_word(words[row].as_py())
             sizes[row] = len(ids)
             parts.append((np.array([row]), np.array(ids, np.int32)))
         tokens = np.empty(int(sizes.sum()), np.int32)
@@ -86,26 +87,24 @@ class BatchEncoder:
             tokens[spread(begin[rows], sizes[rows])] = ids
         return tokens, sizes
 
-    def encode(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all ``runs``, texts without line ends, in a row, and how many each has."""
-        if not runs:
+    def encode(self, lines: str) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all ``lines`` in a row, and how many each has. Each
+        line ends with a line end and has no white space."""
+        words = pa.array(self._known.split_lines(lines), pa.string()).dictionary_encode()
+        if not len(words):
             return np.empty(0, np.int32), np.empty(0, np.int64)
-        words = self._known.split_lines("\n".join(runs))
-        number: dict[str, int] = {"\n": 0}
-        found = np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, len(words))
-        tokens, sizes = self._words([*number][1:])
-        begin, sizes = (np.concatenate([[0], x]) for x in (np.cumsum(sizes) - sizes, sizes))
+        found = words.indices.to_numpy()
+        tokens, sizes = self._words(words.dictionary)
         counts = sizes[found]
-        ids = tokens[spread(begin[found], counts)]
-        upto = np.concatenate([[0], np.cumsum(counts)])
-        ends = np.concatenate([np.flatnonzero(found == 0), [len(found)]])
-        own = np.diff(upto[ends], prepend=0)
-        if self._known.has_special("\n".join(runs)):
-            special = [i for i, run in enumerate(runs) if self._known.has_special(run)]
-            pieces = np.split(ids, np.cumsum(own)[:-1])
-            for i in special:
-                pieces[i] = np.array(self._known.encode(runs[i]), np.int32)
-                own[i] = len(pieces[i])
+        ids = tokens[spread((np.cumsum(sizes) - sizes)[found], counts)]
+        ends = np.flatnonzero(found == words.dictionary.index("\n").as_py())
+        own = np.diff(np.cumsum(counts)[ends], prepend=0)
+        if self._known.has_special(lines):
+            runs, pieces = lines.split("\n"), np.split(ids, np.cumsum(own)[:-1])
+            for i, run in enumerate(runs):
+                if self._known.has_special(run):
+                    pieces[i] = np.array(self._known.encode(run), np.int32)
+                    own[i] = len(pieces[i])
             ids = np.concatenate(pieces)
         return ids, own
 

@@ -41,9 +41,10 @@ def _ids(texts: pa.Array, encoder: BatchEncoder, end: int) -> pa.ListArray:
     characters between white space is encoded once."""
     words = find_words(texts, _SPACES)
     number, owners, _ = intern(words.data, words.starts, words.lengths)
-    data = memoryview(words.data)
-    spans = zip(words.starts[owners].tolist(), words.lengths[owners].tolist())
-    tokens, sizes = encoder.encode([str(data[a : a + n], "utf-8") for a, n in spans])
+    lengths = words.lengths[owners] + 1
+    lines = np.append(words.data, np.uint8(0))[spread(words.starts[owners], lengths)]
+    lines[np.cumsum(lengths) - 1] = 10
+    tokens, sizes = encoder.encode(lines.tobytes().decode())
     counts = sizes[number]
     upto = np.concatenate([[0], np.cumsum(counts)])[words.begins]
     ids = np.insert(tokens[spread((np.cumsum(sizes) - sizes)[number], counts)], upto[1:], end)
