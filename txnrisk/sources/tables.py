@@ -13,6 +13,7 @@ TRANSACTIONS = "card_txn"
 IDENTITIES = "txn_identity"
 CSV_LINES = "txn_csv_lines"
 STREAM = "txn_stream"
+LABELS = "txn_labels"
 MODEL_SCORES = "model_scores"
 
 KEY = "TransactionID"

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.functions import q
@@ -53,7 +54,7 @@ def read_labelled(spark: SparkSession, target: str) -> DataFrame:
 
     Two labels of the same time count as the greater one. Transactions without
     a label and labels without a transaction are not in the table."""
-    schema = stream_schema().add(LABEL, "int").add("label_time", "timestamp")
+    schema = stream_schema().add(LABEL, T.IntegerType()).add("label_time", T.TimestampType())
     met = spark.read.schema(schema).parquet(target)
     own = [f.name for f in stream_schema().fields if f.name != KEY]
     latest = met.groupBy(KEY).agg(
