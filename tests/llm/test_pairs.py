@@ -44,7 +44,9 @@ def test_lines_repeat_the_earliest_within_an_edit(spark):
         assert row.text == (None if rest is None else "\n".join(rest))
 
 
-def test_near_copies_are_linked_like_brute_force(spark):
+@pytest.mark.parametrize("hub_rounds", [0, 2])
+def test_near_copies_are_linked_like_brute_force(spark, monkeypatch, hub_rounds):
+    monkeypatch.setattr(shingle_join, "BLOCK", 5)  # so that a group takes several cells
     rng = random.Random(7)
     stem = [f"w{i}" for i in range(120)]
     texts = [" ".join(w if rng.random() > share else "new" for w in stem) for share in (0, 0, 0.01, 0.02, 0.03, 0.05) * 5]
@@ -60,10 +62,20 @@ def test_near_copies_are_linked_like_brute_force(spark):
                 if a and b and 100 * len(a & b) >= 75 * len(a | b):
                     part[i] = part[j] = min(part[i], part[j])
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.link_documents(documents).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.link_documents(documents, hub_rounds=hub_rounds).collect()}
     assert found == {i: (len(sets[i]), part[i]) for i in range(len(texts))}
 
 
+def test_links_of_a_large_group_are_fewer_than_its_members():
+    rng = np.random.default_rng(6)
+    sets = [np.unique(rng.choice(200, 190, replace=False)) for _ in range(300)] + [np.arange(200, 300), np.arange(200, 301)]
+    shingles, sizes = np.concatenate(sets), np.array([len(s) for s in sets])
+    part = np.arange(302)
+    pairs = shingle_join.pairs_within(sizes, shingle_join._bitmaps(shingles.astype(np.uint64), sizes), part, None, 75)
+    links = shingle_join.joining_links(pairs, part, shingles, sizes, 75)
+    assert len(pairs) > 40_000 and len(links) == 300 and (300, 301) in [tuple(sorted(x)) for x in links]
+
+
 def test_tree_finds_every_similar_pair():
     rng = np.random.default_rng(3)
     sets = [set(rng.integers(0, 60, 40).tolist()) for _ in range(150)]

@@ -22,10 +22,23 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+#: Spark's setting for removing a job's shuffle files as soon as it has ended.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back, so that
-    later steps neither recompute it nor depend on any one executor."""
-    return stage_table(df, f"{run_dir(df.sparkSession, 'llm')}/{name}")
+    later steps neither recompute it nor depend on any one executor.
+
+    What was shuffled to make it isn't needed any more then, and is removed
+    from the executors' disks at once."""
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEAN_UP, "false")
+    conf.set(_CLEAN_UP, "true")
+    try:
+        return stage_table(df, f"{run_dir(df.sparkSession, 'llm')}/{name}")
+    finally:
+        conf.set(_CLEAN_UP, before)
 
 
 def word_count(text: Column) -> Column:

@@ -26,6 +26,9 @@ from txnrisk.llm.common import WORD, staged
 #: line isn't hashed whole once for each of its characters.
 PIECE = 256
 
+#: Parts of all hashes by which lines are sifted before they are shuffled.
+PARTS = 1 << 20
+
 _HERE = ["doc_id", "version", "line_no"]
 
 
@@ -131,9 +134,14 @@ def repeated_lines(documents: DataFrame, least_chars: int = 20) -> DataFrame:
     keyed = hashed.select("hash", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("hash").alias("_a"), F.max("hash").alias("_b")).where("_a <> _b")
     alike = keyed.join(shared, "key").select("hash").distinct()
-    wanted = staged(distinct.join(alike, "hash").select("first.*"), "wanted")
+    wanted = staged(distinct.join(alike, "hash").select("first.*", "hash"), "wanted")
+    # Few lines are wanted. A table of at most PARTS numbers lets them through
+    # before the texts of lines are shuffled.
+    part = F.pmod("hash", F.lit(PARTS)).alias("part")
+    parts = F.broadcast(wanted.select(part).distinct())
+    sifted = lines.withColumn("hash", F.xxhash64("line")).withColumn("part", part).join(parts, "part", "left_semi")
     texts = staged(
-        lines.join(wanted, _HERE).select(here.alias("first"), "line", "n").distinct(), "texts"
+        sifted.join(wanted.drop("hash"), _HERE).select(here.alias("first"), "line", "n").distinct(), "texts"
     )
 
     found = distinct.join(_near(texts), "first", "left").where("first < last OR near IS NOT NULL")

@@ -7,8 +7,9 @@ threshold is missed less than once in a billion. Among the nodes of a band
 that aren't connected yet, a signature tree finds the pairs: every tree node
 holds the range of its documents' sizes and the union of their bitmaps, and
 going down two trees at once, a pair of tree nodes is dropped as soon as the
-greatest possible overlap is too small. What is left is decided on the
-shingle sets themselves.
+greatest possible overlap is too small. What is left is decided right there
+on the shingle sets themselves, and only links that join two groups are passed
+on. So a large group sends on fewer links than it has members.
 
 Groups of near copies can be large. A few cheap rounds first compare each
 group with one of its members, so that most of a group is connected before
@@ -33,6 +34,8 @@ BANDS, BAND_ROWS = 56, 4
 BITS = 2048
 #: Nodes of a band that one task compares at once, and children of a tree node.
 BLOCK, FANOUT = 2048, 8
+#: Shingles of all its nodes together.
+BLOCK_SHINGLES = 1 << 21
 #: Pairs of tree nodes looked at in one step.
 FRONTIER = 1 << 16
 
@@ -55,16 +58,18 @@ def _band_keys(shingles: np.ndarray) -> np.ndarray:
     return key
 
 
-def _bitmap(shingles: np.ndarray) -> bytes:
-    bits = np.zeros(BITS, np.uint8)
-    bits[(shingles % np.uint64(BITS)).astype(np.int64)] = 1
-    return np.packbits(bits).tobytes()
+def _bitmaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One row of ``BITS`` bits, as 64-bit words, for each of the sets that
+    follow each other in ``shingles``."""
+    bits = np.zeros((len(sizes), BITS), bool)
+    bits[np.repeat(np.arange(len(sizes)), sizes), (shingles % np.uint64(BITS)).astype(np.int64)] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
 
 
 def _profiles(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, node (a hash of the whole set), bands and bitmap."""
+    """doc_id, n_shingles, node (a hash of the whole set) and bands."""
     schema = documents.select("doc_id").schema.simpleString()[7:-1]
-    schema += ", n_shingles long, node long, bands array<long>, bitmap binary"
+    schema += ", n_shingles long, node long, bands array<long>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -77,9 +82,8 @@ def _profiles(documents: DataFrame) -> DataFrame:
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(map(_node, sets), pa.int64()),
                         pa.array([_band_keys(s).astype(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                        pa.array([_bitmap(s) if len(s) else None for s in sets], pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "node", "bands", "bitmap"],
+                    ["doc_id", "n_shingles", "node", "bands"],
                 )
 
     return documents.select("doc_id", "text").mapInArrow(run, schema)
@@ -166,23 +170,58 @@ def pairs_within(size: np.ndarray, bitmap: np.ndarray, part: np.ndarray, side: n
     return np.concatenate(found) if found else np.empty((0, 2), np.int64)
 
 
-def _tree_pairs(cells: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs (a, b) of nodes within each cell of ``cells`` (cell,
-    side, node, part, size, bitmap), which must come sorted by cell."""
+def joining_links(pairs: np.ndarray, part: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Of ``pairs`` of rows those that are similar enough and join two parts
+    which no earlier one has joined. Rows are the sets that follow each other
+    in ``shingles``, numbers from 0 without gaps."""
+    part, links = part.copy(), []
+    starts = np.cumsum(sizes) - sizes
+    own = np.zeros(int(shingles.max()) + 1, bool)
+    pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
+    cuts = np.flatnonzero(np.diff(pairs[:, 0], prepend=-1, append=-1))
+    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        left, right = int(pairs[a, 0]), pairs[a:b, 1]
+        mine = shingles[starts[left] : starts[left] + sizes[left]]
+        own[mine] = True
+        for at in range(0, len(right), 64):
+            others = right[at : at + 64]
+            others = others[part[others] != part[left]]
+            if not len(others):
+                continue
+            theirs = np.concatenate([own[shingles[starts[i] : starts[i] + sizes[i]]] for i in others.tolist()])
+            both = np.add.reduceat(theirs, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+            near = others[100 * both >= percent * (sizes[left] + sizes[others] - both)]
+            for i in near.tolist():
+                if part[i] != part[left]:
+                    links.append((left, i))
+                    part[part == part[i]] = part[left]
+        own[mine] = False
+    return links
+
+
+def _tree_links(cells: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between nodes of different parts within each cell of
+    ``cells`` (cell, side, node, part, shingles), which must come sorted by
+    cell: enough of them to connect all parts that any link connects."""
 
     def search(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        cell = rows["cell"].to_numpy()
-        node, part, size, side = (rows[c].to_numpy() for c in ("node", "part", "size", "side"))
-        bits = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(len(cell), -1)
+        cell, node, part, side = (rows[c].to_numpy() for c in ("cell", "node", "part", "side"))
+        sets = rows["shingles"].combine_chunks()
+        ends = sets.offsets.to_numpy().astype(np.int64)
+        values = sets.values.to_numpy().astype(np.uint64)
         cuts = np.flatnonzero(np.diff(cell, prepend=cell[0] - 1, append=cell[-1] + 1))
-        pairs = [np.empty((0, 2), np.int64)]
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            if b - a > 1:
-                sides = side[a:b] if (side[a:b] != side[a]).any() else None
-                pairs.append(a + pairs_within(size[a:b], bits[a:b], part[a:b], sides, percent))
-        left, right = (node[x] for x in np.concatenate(pairs).T)
-        both = np.unique(np.stack([np.minimum(left, right), np.maximum(left, right)]), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], ["a", "b"])
+        links = []
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            if b - a < 2:
+                continue
+            sizes, shingles = np.diff(ends[a : b + 1]), values[ends[a] : ends[b]]
+            sides = side[a:b] if (side[a:b] != side[a]).any() else None
+            pairs = pairs_within(sizes, _bitmaps(shingles, sizes), part[a:b], sides, percent)
+            if len(pairs):
+                numbers = np.unique(shingles, return_inverse=True)[1]
+                links += [(a + x, a + y) for x, y in joining_links(pairs, part[a:b], numbers, sizes, percent)]
+        left, right = np.array(links, np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays([pa.array(node[left]), pa.array(node[right])], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None  # the rows of the last cell, which may go on in the next batch
@@ -254,18 +293,22 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
     return met.groupBy("part").agg(F.max(F.struct("times", "pair")).alias("best")).select("best.pair.a", "best.pair.b")
 
 
-def _cells(members: DataFrame, facts: DataFrame) -> DataFrame:
+def _cells(members: DataFrame, sets: DataFrame) -> DataFrame:
     """The members of bands that still hold several parts, dealt into cells
-    of bounded size so that any two members of a band share a cell."""
-    still = members.groupBy("key").agg(F.min("part").alias("_a"), F.max("part").alias("_b"), F.count("*").alias("_n"))
-    still = still.where("_a <> _b").select("key", F.expr(f"(_n + {BLOCK - 1}) div {BLOCK}").alias("blocks"))
+    of bounded size so that any two members of a band share a cell. Of bands
+    with the same members one is enough."""
+    sized = members.join(sets.select("node", F.size("shingles").alias("_size")), "node")
+    same = [F.count("*").alias("_n"), F.sum("_size").alias("_all"), F.bit_xor("node").alias("_x"), F.bit_xor(F.xxhash64("node")).alias("_y")]
+    still = sized.groupBy("key").agg(F.min("part").alias("_a"), F.max("part").alias("_b"), *same).where("_a <> _b")
+    still = still.groupBy("_n", "_all", "_x", "_y").agg(F.min("key").alias("key"))
+    still = still.select("key", F.expr(f"greatest(_n div {BLOCK}, _all div {BLOCK_SHINGLES}) + 1").alias("blocks"))
     dealt = (
         members.join(still, "key")
         .withColumn("side", F.pmod(F.xxhash64("node"), F.col("blocks")))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .withColumn("cell", F.xxhash64("key", F.least("side", "other"), F.greatest("side", "other")))
     )
-    full = dealt.join(facts, "node").select("cell", "side", "node", "part", "size", "bitmap")
+    full = dealt.join(sets, "node").select("cell", "side", "node", "part", "shingles")
     return full.repartition("cell").sortWithinPartitions("cell")
 
 
@@ -295,13 +338,11 @@ def link_documents(documents: DataFrame, percent: int = 75, hub_rounds: int = 2)
     for i in range(hub_rounds):
         pairs = _hub_pairs(keyed.join(parts, "node"))
         parts = _merged(parts, _similar(pairs, sets, percent), f"hubs{i}")
-    facts = linkable.select("node", F.col("n_shingles").alias("size"), "bitmap").join(involved, "node", "left_semi")
-    cells = _cells(keyed.join(parts, "node"), facts.dropDuplicates(["node"]))
-    pairs = staged(_tree_pairs(cells, percent).distinct(), "pairs")
-    parts = _merged(parts, _similar(pairs, sets, percent), "trees")
+    links = staged(_tree_links(_cells(keyed.join(parts, "node"), sets), percent), "links")
+    parts = _merged(parts, links, "trees")
 
-    least = parts.join(involved, "node").withColumn("component", F.min("least_doc").over(Window.partitionBy("part")))
-    named = nodes.join(least.select("node", "component"), "node", "left").select(
+    least = parts.join(involved, "node").groupBy("part").agg(F.min("least_doc").alias("component"))
+    named = nodes.join(parts.join(least, "part").select("node", "component"), "node", "left").select(
         F.col("node").alias("_node"), F.coalesce("component", "least_doc").alias("_component")
     )
     found = profiles.join(named, F.expr("node = _node AND doc_id IS NOT NULL"), "left")
