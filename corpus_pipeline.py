@@ -8,7 +8,9 @@ documents, so a run that loses executors never starts from the beginning.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txnrisk.functions import q
 from txnrisk.llm import bpe, line_dedup, mixing, quality, shingle_join
 from txnrisk.llm.common import read, staged
 from txnrisk.llm.queries import tokenizer_file
@@ -16,10 +18,12 @@ from txnrisk.llm.queries import tokenizer_file
 
 def drop_poor_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules reject go."""
-    # Written first: a filter on the verdict would be pushed down with all the
-    # measures written out in it, again and again.
-    judged = staged(quality.judge(documents).select(*documents.columns, "kept"), "judged")
-    return judged.where("kept").drop("kept")
+    columns = [F.col(f"_own.{q(c)}").alias(c) for c in documents.columns]
+    judged = quality.judge(documents.select(F.struct(*map(q, documents.columns)).alias("_own"), "text"))
+    # A filter isn't moved below a row number. Without one, the verdict would be
+    # pushed down with all the measures written out in it, again and again.
+    numbered = judged.select("_own", "kept", F.monotonically_increasing_id().alias("_row"))
+    return numbered.where("kept AND _row >= 0").select(*columns)
 
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
