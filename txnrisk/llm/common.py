@@ -4,6 +4,7 @@ intermediate tables, and running totals that no single task has to add up."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,19 +27,23 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Jobs that end in here leave no shuffle files on the executors' disks."""
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back, so that
-    later steps neither recompute it nor depend on any one executor.
-
-    What was shuffled to make it isn't needed any more then, and is removed
-    from the executors' disks at once."""
-    conf = df.sparkSession.conf
-    before = conf.get(_CLEAN_UP, "false")
-    conf.set(_CLEAN_UP, "true")
-    try:
+    later steps neither recompute it nor depend on any one executor. What was
+    shuffled to make it isn't needed any more then."""
+    with shuffles_removed(df.sparkSession):
         return stage_table(df, f"{run_dir(df.sparkSession, 'llm')}/{name}")
-    finally:
-        conf.set(_CLEAN_UP, before)
 
 
 def word_count(text: Column) -> Column:

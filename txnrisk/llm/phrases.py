@@ -25,14 +25,13 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.common import staged
 from txnrisk.llm.interning import Words, byte_set, find_words, intern, slices
+from txnrisk.llm.sieve import make_sieve, passes
 
 #: Bytes that end a piece of text, which no phrase goes beyond, and all between words.
 BREAKS = byte_set(*b".,;:!?", range(10, 14))
 GAPS = BREAKS | byte_set(9, 32)
 #: Bytes of text in a shard.
 SHARD = 12 << 20
-#: Bits of the bitmap of phrases to be counted again: least and most.
-SIEVE_BITS = 20, 28
 _FACTOR, _TURN = np.uint64(0x9E3779B97F4A7C15), np.uint64(31)
 
 
@@ -115,24 +114,6 @@ def _local_candidates(texts: DataFrame, shares: dict[str, int], least: int, long
     return texts.mapInArrow(run, "lang string, phrase long, surplus long").groupBy("lang", "phrase").agg(F.sum("surplus").alias("surplus"))
 
 
-def _sieve(phrases: DataFrame) -> np.ndarray:
-    """A bitmap of the hashes ``phrases`` (phrase), of 16 bits for each within
-    ``SIEVE_BITS``. Others that it lets through are counted for nothing."""
-    fewest, most = SIEVE_BITS
-    bits = min(max((16 * phrases.count()).bit_length(), fewest), most)
-    place = F.shiftrightunsigned("phrase", 64 - bits)
-    rows = phrases.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(phrase, {64 - bits}) & 63 as int))")).alias("bits"))
-    sieve = np.zeros(1 << (bits - 6), np.uint64)
-    found = rows.toArrow()
-    sieve[found["at"].to_numpy()] = found["bits"].to_numpy().astype(np.uint64)
-    return sieve
-
-
-def _passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes >> np.uint64(64 - (len(sieve).bit_length() + 5))
-    return (sieve[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def _exact_counts(texts: DataFrame, sieve: np.ndarray, longest: int) -> DataFrame:
     """(lang, phrase, n_words, times) of every phrase that passes ``sieve``,
     over all texts; the row with a null phrase counts all words."""
@@ -144,7 +125,7 @@ def _exact_counts(texts: DataFrame, sieve: np.ndarray, longest: int) -> DataFram
             words = find_words(shard, GAPS, True, BREAKS)
             yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([None], pa.string()), pa.array([0]), pa.array([len(words.starts)])], names)
             data = memoryview(words.data)
-            for length, _, first, count in _runs(words, longest, lambda hashes, _: _passes(shared.value, hashes)):
+            for length, _, first, count in _runs(words, longest, lambda hashes, _: passes(shared.value, hashes)):
                 spans = zip(words.starts[first].tolist(), (words.starts + words.lengths)[first + length - 1].tolist())
                 phrases = pa.array([str(data[a:b], "utf-8") for a, b in spans], pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(first), pa.string()), phrases, pa.array(np.full(len(first), length)), pa.array(count)], names)
@@ -167,7 +148,7 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5) -
     local = staged(_local_candidates(texts, shares, least, longest), "local")
     unseen = local.where("phrase IS NULL").select("lang", F.col("surplus").alias("_unseen"))
     possible = local.where("phrase IS NOT NULL").join(F.broadcast(unseen), "lang").where(F.col("surplus") + F.col("_unseen") >= least)
-    counts = _exact_counts(texts, _sieve(staged(possible.select("phrase"), "possible")), longest)
+    counts = _exact_counts(texts, make_sieve(staged(possible.select("phrase"), "possible")), longest)
     counts = staged(counts.where((F.col("times") >= least) | F.col("phrase").isNull()), "counts")
     return counts.where("phrase IS NOT NULL"), counts.where("phrase IS NULL").select("lang", F.col("times").alias("n"))
 

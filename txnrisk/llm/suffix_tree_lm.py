@@ -9,9 +9,10 @@ contexts are the frequencies of words; words never seen in training count as
 one unknown token there.
 
 Contexts and words are 64-bit hashes in Spark tables, and a text is scored by
-joining its places with them. The only thing sent to the tasks is a sieve, a
-bitmap of fixed size that lets through all contexts that matter and few
-others. What else it lets through finds no partner in the join.
+looking up its places in them. Two things of bounded size are sent to the
+tasks: sieves, which let through the contexts that matter and few others, and a
+table of the entries that are needed most. What isn't found in that table is
+joined with all entries, one key and one count a row.
 """
 
 from __future__ import annotations
@@ -24,13 +25,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import staged
+from txnrisk.llm.common import shuffles_removed, staged
 from txnrisk.llm.hashing import mixed, word_hashes
+from txnrisk.llm.interning import slices
+from txnrisk.llm.sieve import make_sieve, passes
 
 #: Words of context at most.
 DEPTH = 3
-#: Bits of a sieve.
-SIEVE = 1 << 25
+#: Places of the table of entries that every task holds.
+HELD = 1 << 20
 #: The token after the last word of a text.
 END = mixed(np.full(1, DEPTH, np.uint64))[0]
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -55,18 +58,15 @@ def _places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
 
 
 def _passes(sieve: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    at = contexts & np.uint64(SIEVE - 1)
-    return (sieve[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool) & (contexts != 0)
+    return passes(sieve, contexts) & (contexts != 0)
 
 
-def _sieve(contexts: DataFrame) -> np.ndarray:
-    """A bitmap that ``_passes`` all of ``contexts`` (context)."""
-    place = F.col("context").bitwiseAND(F.lit(SIEVE - 1))
-    bit = F.expr("shiftleft(1L, cast(context & 63 as int))")
-    rows = contexts.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    sieve = np.zeros(SIEVE // 64, np.uint64)
-    sieve[rows["at"].to_numpy()] = rows["bits"].to_numpy().astype(np.uint64)
-    return sieve
+def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows of 64-bit hashes: one row of each kind, and how many there are."""
+    both = columns[0]
+    for column in columns[1:]:
+        both = mixed(both * _FACTOR + column)
+    return np.unique(both, return_index=True, return_counts=True)[1:]
 
 
 def _longer(pairs: DataFrame) -> DataFrame:
@@ -85,8 +85,8 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 1024):
-                words, times = np.unique(_places(whole.column(0).slice(at, 1024))[1], return_counts=True)
+            for batch in slices(whole, "text", 1 << 16, 8 << 20):
+                words, times = np.unique(_places(batch.column(0))[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.array(times)], ["word", "times"])
 
     return texts.mapInArrow(run, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
@@ -101,13 +101,15 @@ def _count_pairs(texts: DataFrame, depth: int, sieve: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 1024):
-                _, words, contexts = _places(whole.column(0).slice(at, 1024))
-                real = _passes(shared.value, contexts[depth])
-                columns = [pa.array(c[real].astype(np.int64)) for c in [*contexts[1 : depth + 1], words]]
-                yield pa.RecordBatch.from_arrays(columns, names)
+            for batch in slices(whole, "text", 1 << 16, 8 << 20):
+                _, words, contexts = _places(batch.column(0))
+                real = np.flatnonzero(_passes(shared.value, contexts[depth]))
+                first, times = _distinct(contexts[depth][real], words[real])
+                columns = [pa.array(c[real[first]].astype(np.int64)) for c in [*contexts[1 : depth + 1], words]]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(times)], [*names, "times"])
 
-    return texts.mapInArrow(run, ", ".join(f"{n} long" for n in names)).groupBy(*names).agg(F.count("*").alias("times"))
+    counts = texts.mapInArrow(run, ", ".join(f"{n} long" for n in [*names, "times"]))
+    return counts.groupBy(*names).agg(F.sum("times").alias("times"))
 
 
 def _with_suffix_share(pairs: DataFrame, depth: int, levels: list[DataFrame]) -> DataFrame:
@@ -141,7 +143,7 @@ def _kept_contexts(found: DataFrame, depth: int, levels: list[DataFrame], least_
 
 def grow(texts: DataFrame, words: DataFrame, least_times: int, least_gain: float) -> tuple[list[DataFrame], list[np.ndarray]]:
     """The tree over ``texts`` (text): for each length of context a table
-    (context, word, share, gain, rest), and a sieve of the contexts in it.
+    (context, word, times, share, gain, rest), and a sieve of the contexts in it.
 
     ``words`` (word, times, share) stands for the empty context. ``share`` is
     the word's probability after the context, ``gain`` its log10 less that
@@ -151,46 +153,96 @@ def grow(texts: DataFrame, words: DataFrame, least_times: int, least_gain: float
     pairs = levels[0]
     for depth in range(1, DEPTH + 1):
         # A frequent context is a frequent pair of the length before.
-        counts = _count_pairs(texts, depth, _sieve(_longer(pairs.where(F.col("times") >= least_times))))
+        counts = _count_pairs(texts, depth, make_sieve(_longer(pairs.where(F.col("times") >= least_times))))
         # Words that follow only once all gain the same; they become one row.
         again = F.when(F.col("times") > 1, F.col("word")).alias("word")
         found = counts.groupBy(*[f"c{k}" for k in range(1, depth + 1)], again).agg(F.sum("times").alias("times"), F.count("*").alias("followers"))
         found = staged(found, f"pairs{depth}")
         kept = staged(_kept_contexts(found, depth, levels, least_times, least_gain), f"kept{depth}")
-        sieves.append(_sieve(kept))
-        own = _count_pairs(texts, depth, sieves[-1]).join(kept.withColumnRenamed("context", f"c{depth}"), f"c{depth}")
+        sieves.append(make_sieve(kept.select("context")))
+        # Counted again for these contexts alone: to keep all counts from the
+        # first time would take more room than anything else here.
+        own = staged(_count_pairs(texts, depth, sieves[-1]), f"counts{depth}").join(kept.withColumnRenamed("context", f"c{depth}"), f"c{depth}")
         own = _with_suffix_share(own, depth, levels).withColumn("share", F.expr("(times + followers * below) / (places + followers)"))
         gain, rest = F.expr("log10(share / below)").alias("gain"), F.expr("log10(followers / (places + followers))").alias("rest")
-        levels.append(staged(own.select(F.col(f"c{depth}").alias("context"), "word", "share", gain, rest), f"level{depth}"))
+        levels.append(staged(own.select(F.col(f"c{depth}").alias("context"), "word", "times", "share", gain, rest), f"level{depth}"))
         pairs = found.where("word IS NOT NULL").withColumnRenamed(f"c{depth}", "context")
     return levels, sieves
 
 
-def _tokens(documents: DataFrame, held_out: Column, sieves: list[np.ndarray]) -> DataFrame:
-    """What each row of ``documents`` has to look up, and how often (n): its
-    words with context 0, and for each longer context that passes its sieve
-    the pair with the word and the context alone, with word 0."""
+def _key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mixed(mixed(context) + word)
+
+
+def _entries(levels: list[DataFrame], unseen: float) -> DataFrame:
+    """(key, needed, base, more): what a place adds to the two scores of an
+    unknown word, for each word alone, each context with a word, and each
+    context alone (with word 0). ``needed`` says how often that was so in training."""
+    none, zero = F.lit(0.0), F.lit(0).cast("long")
+    parts = [levels[0].select("context", "word", F.col("times").alias("needed"), F.log10(2 * F.col("times") + 1).alias("base"), F.log10(F.col("share") / F.lit(unseen)).alias("more"))]
+    for level in levels[1:]:
+        parts.append(level.select("context", "word", F.col("times").alias("needed"), none.alias("base"), (F.col("gain") - F.col("rest")).alias("more")))
+        parts.append(level.groupBy("context").agg(F.sum("times").alias("needed"), F.first("rest").alias("more")).select("context", zero.alias("word"), "needed", none.alias("base"), "more"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = _key(*(batch.column(i).to_numpy().astype(np.uint64) for i in range(2))).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(key), *batch.columns[2:]], ["key", "needed", "base", "more"])
+
+    return staged(reduce(DataFrame.unionAll, parts).mapInArrow(run, "key long, needed long, base double, more double"), "entries")
+
+
+def _held(entries: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, base and more of a table of ``HELD`` places. Of the entries that
+    belong in a place it has the one needed most."""
+    best = F.max_by(F.struct("key", "base", "more"), F.struct("needed", "key")).alias("best")
+    with shuffles_removed(entries.sparkSession):
+        rows = entries.groupBy(F.expr(f"key & {HELD - 1}").alias("at")).agg(best).select("at", "best.*").toArrow()
+    keys, base, more = np.zeros(HELD, np.uint64), np.zeros(HELD), np.zeros(HELD)
+    at = rows["at"].to_numpy()
+    keys[at] = rows["key"].to_numpy().astype(np.uint64)
+    base[at], more[at] = rows["base"].to_numpy(), rows["more"].to_numpy()
+    return keys, base, more
+
+
+def _looked_up(documents: DataFrame, held_out: Column, sieves: list[np.ndarray], known: np.ndarray, held: tuple[np.ndarray, ...]) -> DataFrame:
+    """For each row of ``documents`` what ``held`` adds to its scores: row,
+    doc_id, held_out, n_tokens, n_known, base and more. And for what isn't
+    there but passes the sieve of ``known`` keys rows with row, n (0 for the others), key, and whether it is a word alone."""
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    schema = f"row long, {documents.select('doc_id').schema.simpleString()[7:-1]}, held_out boolean, context long, word long, n long"
-    shared = documents.sparkSession.sparkContext.broadcast(sieves)
+    own = documents.select("doc_id").schema.simpleString()[7:-1]
+    schema = f"row long, {own}, held_out boolean, n_tokens long, n_known long, base double, more double, key long, n long, a_word boolean"
+    names = [part.split(" ")[0].split(":")[0] for part in schema.split(", ")]
+    shared = documents.sparkSession.sparkContext.broadcast((sieves, known, held))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sieves, known, (keys, base, more) = shared.value
         for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
+            for batch in slices(whole, "text", 1 << 14, 4 << 20):
                 text, words, contexts = _places(batch.column("text"))
-                parts = [(text, contexts[0], words)]
-                for sieve, context in zip(shared.value, contexts[1:]):
-                    real = _passes(sieve, context)
-                    parts += [(text[real], context[real], w) for w in (words[real], np.zeros(real.sum(), np.uint64))]
-                text, context, word = (np.concatenate(x) for x in zip(*parts))
-                _, first, n = np.unique(mixed(mixed(context + text.astype(np.uint64) * _FACTOR) + word), return_index=True, return_counts=True)
-                first, n = (x[np.argsort(first)] for x in (first, n))
-                own = [batch.column(i).take(pa.array(text[first])) for i in range(3)]
-                looked_up = [pa.array(x[first].astype(np.int64)) for x in (context, word)]
-                yield pa.RecordBatch.from_arrays([*own, *looked_up, pa.array(n)], ["row", "doc_id", "held_out", "context", "word", "n"])
-
-    return rows.mapInArrow(run, schema)
+                parts = [(text, _key(contexts[0], words), np.ones(len(text), bool))]
+                for sieve, context in zip(sieves, contexts[1:]):
+                    real = np.flatnonzero(_passes(sieve, context))
+                    none = np.zeros(len(real), bool)
+                    parts += [(text[real], _key(context[real], w), none) for w in (words[real], np.uint64(0))]
+                of, key, a_word = (np.concatenate(x) for x in zip(*parts))
+                at = (key & np.uint64(HELD - 1)).astype(np.int64)
+                found = keys[at] == key
+                size = batch.num_rows
+                sums = [np.bincount(of[found], x[at[found]], size) for x in (base, more)]
+                counts = [np.bincount(x, minlength=size) for x in (text, of[found & a_word])]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:3], *map(pa.array, [*counts, *sums]), pa.nulls(size, pa.int64()), pa.array(np.zeros(size, np.int64)), pa.nulls(size, pa.bool_())], names
+                )
+                others = ~found & passes(known, key)
+                of, key, a_word = of[others], key[others], a_word[others]
+                first, n = _distinct(key, of.astype(np.uint64))
+                row = batch.column(0).take(pa.array(of[first]))
+                empty = [pa.nulls(len(first), field.type) for field in batch.schema][1:3]
+                zeros = [pa.nulls(len(first), kind) for kind in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+                yield pa.RecordBatch.from_arrays([row, *empty, *zeros, *map(pa.array, (key[first].astype(np.int64), n, a_word[first]))], names)
+
+    return staged(rows.mapInArrow(run, schema), "looked-up")
 
 
 def score_documents(documents: DataFrame, held_out: Column, least_times: int = 16, least_gain: float = 20.0) -> DataFrame:
@@ -217,23 +269,20 @@ def score_documents(documents: DataFrame, held_out: Column, least_times: int = 1
     words = words.withColumn("share", (F.col("times") - F.lit(discount)) / F.lit(float(total or 1)))
     levels, sieves = grow(texts, words, least_times, least_gain)
 
-    # A place scores as an unknown word, and what each table adds to that.
-    none = F.lit(0.0)
-    added = [levels[0].select("context", "word", F.log10(2 * F.col("times") + 1).alias("base"), F.log10(F.col("share") / F.lit(unseen)).alias("more"))]
-    for level in levels[1:]:
-        added.append(level.select("context", "word", none.alias("base"), (F.col("gain") - F.col("rest")).alias("more")))
-        added.append(level.groupBy("context").agg(F.first("rest").alias("more")).select("context", F.lit(0).cast("long").alias("word"), none.alias("base"), "more"))
-    a_word, n = F.col("context") == 0, F.col("n")
-    n_tokens = F.sum(F.when(a_word, n).otherwise(0))
-    return (
-        _tokens(documents, held_out, sieves)
-        .join(reduce(DataFrame.unionAll, added), ["context", "word"], "left")
-        .groupBy("row", "doc_id", "held_out")
-        .agg(
-            n_tokens.alias("n_tokens"),
-            F.sum(F.when(a_word & F.col("more").isNotNull(), n).otherwise(0)).alias("n_known"),
-            (n_tokens * F.log10(F.lit(base_unseen)) + F.sum(n * F.coalesce("base", none))).alias("base_score"),
-            (n_tokens * F.log10(F.lit(unseen)) + F.sum(n * F.coalesce("more", none))).alias("score"),
-        )
-        .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    # A place scores as an unknown word, and what each entry adds to that.
+    entries = _entries(levels, unseen)
+    found = _looked_up(documents, held_out, sieves, make_sieve(entries.select("key")), _held(entries))
+    others = found.where("n > 0").select("row", "key", "n", "a_word").join(entries.select("key", "base", "more"), "key")
+    others = others.groupBy("row").agg(
+        F.sum(F.when(F.col("a_word"), F.col("n")).otherwise(0)).alias("_known"), F.sum(F.col("n") * F.col("base")).alias("_base"), F.sum(F.col("n") * F.col("more")).alias("_more")
+    )
+    n_tokens, none = F.col("n_tokens"), F.lit(0)
+    return found.where("n = 0").join(others, "row", "left").select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        (F.col("n_known") + F.coalesce("_known", none)).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (n_tokens * F.log10(F.lit(base_unseen)) + F.col("base") + F.coalesce("_base", none)).alias("base_score"),
+        (n_tokens * F.log10(F.lit(unseen)) + F.col("more") + F.coalesce("_more", none)).alias("score"),
     )
