@@ -53,7 +53,7 @@ def test_unigram_counts_equal_the_library(texts):
     library = Tokenizer(models.Unigram([("<unk>", 0.0), *pieces], unk_id=0, byte_fallback=False))
     library.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Metaspace()])
     own = unigram_counts.PieceCounter(pieces)
-    for text in (t for t in texts if t and "\x1c" not in t):
+    for text in [*filter(None, texts), "a b\x1fc", "\x1c \x1d"]:
         ids = library.encode(text).ids
         assert own.count(text) == (len(ids), ids.count(0))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from txnrisk.functions import q
 from txnrisk.session import run_dir, table_path
 from txnrisk.sources.staging import stage_table
 
@@ -46,6 +47,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
         return stage_table(df, f"{run_dir(df.sparkSession, 'llm')}/{name}")
 
 
+def with_any_columns(documents: DataFrame, used: tuple[str, ...], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change(documents)``, where ``change`` sees the ``used`` columns alone.
+    The others are carried along in one struct, so that they may have any name."""
+    others = [c for c in documents.columns if c not in used]
+    carried = [F.struct(*map(q, others)).alias("_others")] if others else []
+    changed = change(documents.select(*[c for c in used if c in documents.columns], *carried))
+    return changed.select(*[F.col(f"_others.{q(c)}").alias(c) if c in others else c for c in documents.columns])
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; null counts as no text."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import WORD, staged
+from txnrisk.llm.common import WORD, staged, with_any_columns
 
 #: Characters of a line that vary in one hashed piece. A variant's hash is made
 #: of those of the text before, in and after the piece, so that a very long
@@ -166,8 +166,13 @@ def drop_repeated_lines(documents: DataFrame, least_chars: int = 20) -> DataFram
 
     The other lines stay as they were. A document none of whose words is left
     goes; one that never had any stays. ``n_chars``, if there is such a
-    column, says the new length of a changed text.
+    column, says the new length of a changed text. Extra columns are kept,
+    whatever their names.
     """
+    return with_any_columns(documents, ("doc_id", "text", "n_chars"), lambda own: _without_lines(own, least_chars))
+
+
+def _without_lines(documents: DataFrame, least_chars: int) -> DataFrame:
     removed = (
         repeated_lines(documents, least_chars)
         .groupBy(F.col("doc_id").alias("_doc_id"), F.col("version").alias("_version"))

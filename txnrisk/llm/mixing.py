@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import shuffled_bucket, staged, with_totals_before, word_count
+from txnrisk.llm.common import shuffled_bucket, staged, with_any_columns, with_totals_before, word_count
 
 GOLDEN = 0.6180339887498949
 #: Parts of the unit interval through which slots find their source.
@@ -163,10 +163,12 @@ def mix_documents(
 
 
 def words_taken(places: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents' places with ``taken``: the words the mix takes from
-    each, repeats counted."""
-    taken = mix.groupBy("source_no", "place").agg(F.sum("n_words").alias("taken"))
-    return places.join(taken, ["source_no", "place"], "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
+    """The documents' places with ``taken``, the words the mix takes from
+    each, repeats counted, and the slots of the schedule that take them:
+    ``first_slot`` and ``n_slots``."""
+    slots = [F.min("slot").alias("first_slot"), F.count_distinct("slot").alias("n_slots")]
+    taken = mix.groupBy("source_no", "place").agg(F.sum("n_words").alias("taken"), *slots)
+    return places.join(taken, ["source_no", "place"], "left").fillna(0, ["taken", "n_slots"])
 
 
 def mixed_texts(documents: DataFrame, **settings: object) -> DataFrame:
@@ -174,22 +176,28 @@ def mixed_texts(documents: DataFrame, **settings: object) -> DataFrame:
     document is taken, with its own columns. Where a source's target ends
     inside a document, its text ends there too, and ``n_chars``, if there is
     such a column, says the new length. Documents that are not taken, such as
-    those without words, go. ``settings`` are those of ``mix_documents``."""
+    those without words, go. ``settings`` are those of ``mix_documents``. Extra
+    columns are kept, whatever their names."""
+    used = ("doc_id", "source", "text", "n_chars")
+    return with_any_columns(documents, used, lambda own: _taken_texts(own, settings))
+
+
+def _taken_texts(documents: DataFrame, settings: dict[str, object]) -> DataFrame:
     places, mix = mix_documents(documents, **settings)
-    row = Window.partitionBy("doc_id", "_size").orderBy("_size")
+    row = Window.partitionBy("doc_id", "_size")
     taken = (
         mix.groupBy("source_no", "place", "pass")
         .agg(F.sum("n_words").alias("_words"))
         .join(
             places.where("place IS NOT NULL")
             .withColumnRenamed("size", "_size")
-            .withColumn("_row", F.row_number().over(row))
+            .withColumn("_row", F.row_number().over(row.orderBy("place")))
             .select("source_no", "place", F.col("doc_id").alias("_doc_id"), F.col("_size").alias("_taken_size"), F.col("_row").alias("_taken_row")),
             ["source_no", "place"],
         )
         .select("_doc_id", "_taken_size", "_taken_row", "_words")
     )
-    numbered = documents.withColumn("_size", word_count(F.col("text"))).withColumn("_row", F.row_number().over(row))
+    numbered = documents.withColumn("_size", word_count(F.col("text"))).withColumn("_row", F.row_number().over(row.orderBy("source", "text")))
     found = numbered.join(taken, F.expr("doc_id <=> _doc_id AND _size = _taken_size AND _row = _taken_row"))
     # Each piece is a word with the white space before it.
     pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")

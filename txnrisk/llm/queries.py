@@ -36,7 +36,9 @@ def tokenizer_file(name: str) -> str:
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all documents takes."""
     places, mix = mixing.mix_documents(read(spark, data_dir, "documents"))
-    return mixing.words_taken(places, mix).select("doc_id", "source", "size", "source_size", "target", "taken")
+    return mixing.words_taken(places, mix).select(
+        "doc_id", "source", "size", "source_size", "target", "taken", "first_slot", "n_slots"
+    )
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

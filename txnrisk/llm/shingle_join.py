@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import staged
+from txnrisk.llm.common import staged, with_any_columns
 from txnrisk.llm.hashing import mixed, shingle_sets
 
 BANDS, BAND_ROWS = 56, 4
@@ -352,9 +352,15 @@ def link_documents(documents: DataFrame, percent: int = 75, hub_rounds: int = 2)
 def keep_one_of_each(documents: DataFrame, percent: int = 75) -> DataFrame:
     """``documents`` without near copies: of each component of
     ``link_documents`` the document with the smallest doc_id stays. Rows with
-    a doc_id in common count as one document; rows without one all stay."""
-    links = link_documents(documents, percent)
-    gone = links.where("component_id <> doc_id").select("doc_id").distinct()
-    rest = documents.join(gone, "doc_id", "left_anti")
-    again = Window.partitionBy("doc_id").orderBy("doc_id")
-    return rest.withColumn("_again", F.row_number().over(again)).where("_again = 1 OR doc_id IS NULL").drop("_again")
+    a doc_id in common count as one document, of which the first text in
+    code-point order stays; rows without one all stay. Extra columns are kept,
+    whatever their names."""
+
+    def first_ones(own: DataFrame) -> DataFrame:
+        links = link_documents(own, percent)
+        gone = links.where("component_id <> doc_id").select("doc_id").distinct()
+        again = Window.partitionBy("doc_id").orderBy("text")
+        rest = own.join(gone, "doc_id", "left_anti").withColumn("_again", F.row_number().over(again))
+        return rest.where("_again = 1 OR doc_id IS NULL")
+
+    return with_any_columns(documents, ("doc_id", "text"), first_ones)

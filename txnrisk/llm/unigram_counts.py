@@ -14,6 +14,7 @@ import math
 
 import ahocorasick
 import sentencepiece
+import regex
 from pyspark.sql import DataFrame
 
 from txnrisk.llm.common import map_texts
@@ -35,6 +36,9 @@ def ranked_pieces(model_path: str) -> tuple[tuple[str, float], ...]:
     return tuple((piece, -math.log(rank)) for rank, piece in enumerate(pieces, 1))
 
 
+_SPACE, _CONTROL = regex.compile(r"\p{White_Space}+"), regex.compile(r"[\x1c-\x1f]")
+
+
 class PieceCounter:
     """Counts the pieces of texts under a unigram vocabulary."""
 
@@ -75,7 +79,9 @@ class PieceCounter:
         """Pieces and unknown pieces of a whole text; white space separates
         words and is otherwise ignored."""
         pieces = unknown = 0
-        for a, b in map(self._of_word, text.split()):
+        # str.split() also splits at four control characters that aren't white space here.
+        words = filter(None, _SPACE.split(text)) if _CONTROL.search(text) else text.split()
+        for a, b in map(self._of_word, words):
             pieces += a
             unknown += b
         return pieces, unknown
