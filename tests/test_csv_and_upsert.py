@@ -77,6 +77,16 @@ def test_upsert_finds_earlier_versions_under_a_file_uri(spark, tmp_path):
     assert upsert.merged_batches(spark, f"file:{tmp_path}/table") == {"a.csv", "b.csv"}
 
 
+def test_an_interrupted_merge_does_not_block_the_next(spark, tmp_path):
+    lines = _lines(spark, {"a.csv": DROP_A, "b.csv": DROP_B})
+    table = f"{tmp_path}/table"
+    ingest.merge_drops(spark, lines, table, ["a.csv"])
+    spark.range(1).write.parquet(f"{table}/v=000002/ledger")  # stopped before its rows
+    ingest.merge_drops(spark, lines, table, ["b.csv"])
+    assert upsert._versions(spark, table) == [1, 3]
+    assert upsert.merged_batches(spark, table) == {"a.csv", "b.csv"}
+
+
 def test_long_fields_and_a_missing_header_line(spark):
     names = ",".join(csv_drops.CSV_SCHEMA.fieldNames())
     rest = ",,,,,,,,"

@@ -20,12 +20,15 @@ from txnrisk.functions import q
 _VERSION = "v="
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the versions that were written to the end, ascending. Spark's
-    own file-system layer resolves the path, as it does for the tables."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{_VERSION}*/rows/_SUCCESS")
+def _versions(spark: SparkSession, path: str, begun: bool = False) -> list[int]:
+    """Numbers of the versions that were written to the end, or with ``begun``
+    of all, ascending. Spark's own file-system layer resolves the path, as it
+    does for the tables."""
+    inside = "" if begun else "/rows/_SUCCESS"
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{_VERSION}*{inside}")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    return sorted(int(status.getPath().getParent().getParent().getName()[len(_VERSION):]) for status in found)
+    folders = [status.getPath() if begun else status.getPath().getParent().getParent() for status in found]
+    return sorted(int(folder.getName()[len(_VERSION):]) for folder in folders)
 
 
 def current(spark: SparkSession, path: str) -> DataFrame | None:
@@ -67,7 +70,8 @@ def upsert(
         F.max_by(F.struct(*[q(c) for c in others]), F.struct(*[q(c) for c in order])).alias("w")
     )
     rows = win.select(key, *[F.col(f"w.{q(c)}").alias(c) for c in others]).select(*[q(c) for c in cols])
-    versions = _versions(spark, path)
+    # A merge that was interrupted leaves a version that never counts.
+    versions = _versions(spark, path, begun=True)
     nxt = (versions[-1] + 1) if versions else 1
     target = f"{path}/{_VERSION}{nxt:06d}"
     ledger = spark.createDataFrame([(b,) for b in sorted(done | set(new))], "batch string")
