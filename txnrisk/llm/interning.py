@@ -85,6 +85,7 @@ def find_words(texts: pa.Array, gaps: np.ndarray, lower: bool = False, breaking:
     raw = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
     ends = ends - ends[0]
     inside = ~gaps[raw]
+    count = np.int32 if len(raw) < 2**31 else np.int64
     before = np.concatenate([[False], inside[:-1]])
     first = ends[:-1][np.diff(ends) > 0]
     follows = before.copy()  # the byte before belongs to a word, maybe of another text
@@ -94,10 +95,10 @@ def find_words(texts: pa.Array, gaps: np.ndarray, lower: bool = False, breaking:
     after[first[1:] - 1] = False
     lengths = np.flatnonzero(inside & ~after) + 1 - starts
     begins = np.searchsorted(starts, ends)
-    breaks = np.cumsum(breaking[raw])[starts] if breaking is not None else None
+    breaks = np.cumsum(breaking[raw], dtype=count)[starts] if breaking is not None else None
     keep = inside | follows
     data = np.where(inside, _LOWER[raw] if lower else raw, np.uint8(32))
-    return Words(data[keep], (np.cumsum(keep) - 1)[starts], lengths, begins, breaks)
+    return Words(data[keep], np.cumsum(keep, dtype=count)[starts].astype(np.int64) - 1, lengths, begins, breaks)
 
 
 def _lanes(data: np.ndarray) -> np.ndarray:

@@ -31,7 +31,7 @@ from txnrisk.llm.sieve import make_sieve, passes
 BREAKS = byte_set(*b".,;:!?", range(10, 14))
 GAPS = BREAKS | byte_set(9, 32)
 #: Bytes of text in a shard.
-SHARD = 12 << 20
+SHARD = 8 << 20
 _FACTOR, _TURN = np.uint64(0x9E3779B97F4A7C15), np.uint64(31)
 
 
@@ -141,9 +141,10 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5) -
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"))
     shares = {row.lang: row["size"] for row in sizes.toLocalIterator()}
-    # Tiny partitions would make tiny shards, in which every phrase is frequent.
+    # What is left at the end of a task makes small shards, in which nearly
+    # every phrase is frequent. So a task should have several whole ones.
     parallel = documents.sparkSession.sparkContext.defaultParallelism
-    texts = texts.coalesce(max(sum(shares.values()) // SHARD, parallel))
+    texts = texts.coalesce(max(sum(shares.values()) // (8 * SHARD), parallel))
 
     local = staged(_local_candidates(texts, shares, least, longest), "local")
     unseen = local.where("phrase IS NULL").select("lang", F.col("surplus").alias("_unseen"))
