@@ -36,17 +36,18 @@ _FACTOR, _TURN = np.uint64(0x9E3779B97F4A7C15), np.uint64(31)
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
-    """The texts of a task by language, in shards of about ``SHARD`` bytes."""
+    """The texts of a task by language, in shards of about ``SHARD`` bytes.
+    Four times as much is held at most, however many languages there are."""
     held: dict[str, list[pa.Array]] = {}
     sizes: dict[str, int] = {}
     for whole in batches:
-        for batch in slices(whole, "text", 1 << 16, SHARD):
+        for batch in slices(whole, "text", 1 << 16, SHARD // 4):
             names = batch.column("lang")
             for lang in names.unique().to_pylist():
                 texts = batch.filter(pc.equal(names, lang)).column("text")
                 held.setdefault(lang, []).append(texts)
                 sizes[lang] = sizes.get(lang, 0) + texts.nbytes
-            while sizes and sum(sizes.values()) >= SHARD:
+            while sizes and (max(sizes.values()) >= SHARD or sum(sizes.values()) >= 4 * SHARD):
                 lang = max(sizes, key=sizes.__getitem__)
                 del sizes[lang]
                 yield lang, pa.concat_arrays(held.pop(lang))
