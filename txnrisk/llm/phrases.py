@@ -31,13 +31,13 @@ from txnrisk.llm.sieve import make_sieve, passes
 BREAKS = byte_set(*b".,;:!?", range(10, 14))
 GAPS = BREAKS | byte_set(9, 32)
 #: Bytes of text in a shard.
-SHARD = 8 << 20
+SHARD = 7 << 20
 _FACTOR, _TURN = np.uint64(0x9E3779B97F4A7C15), np.uint64(31)
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
     """The texts of a task by language, in shards of about ``SHARD`` bytes.
-    Four times as much is held at most, however many languages there are."""
+    Twice as much is held at most, however many languages there are."""
     held: dict[str, list[pa.Array]] = {}
     sizes: dict[str, int] = {}
     for whole in batches:
@@ -47,11 +47,13 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]
                 texts = batch.filter(pc.equal(names, lang)).column("text")
                 held.setdefault(lang, []).append(texts)
                 sizes[lang] = sizes.get(lang, 0) + texts.nbytes
-            while sizes and (max(sizes.values()) >= SHARD or sum(sizes.values()) >= 4 * SHARD):
+            while sizes and (max(sizes.values()) >= SHARD or sum(sizes.values()) >= 2 * SHARD):
                 lang = max(sizes, key=sizes.__getitem__)
                 del sizes[lang]
                 yield lang, pa.concat_arrays(held.pop(lang))
-    for lang, texts in held.items():
+                pa.default_memory_pool().release_unused()
+    while held:
+        lang, texts = held.popitem()
         yield lang, pa.concat_arrays(texts)
 
 
