@@ -8,10 +8,12 @@ import random
 import re
 import urllib.parse
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from txnrisk.llm import bpe, mixing, quality, secret_scan, unigram_counts
+from txnrisk.llm.common import discard, staged
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t", "one", "It's we'LL 123 ½ ΑΣ ΣΑΣ. İstanbul é\x1cx\x85y <|endoftext|> end", "日本語 👩‍👩‍👧 ñandú " * 40, "ab" * 3000]
@@ -120,3 +122,12 @@ def test_mix_takes_each_source_to_its_target(spark, documents):
     assert mixed.columns == more.columns
     assert sum(len(WORD.findall(r.text)) for r in mixed.collect()) == sum(r.taken for r in rows)
     assert mixing.mixed_texts(more.limit(0)).count() == 0
+
+
+def test_discard_deletes_only_tables_of_this_run(spark):
+    kept, used = staged(spark.range(3), "kept"), staged(spark.range(3), "used")
+    folder = Path(urllib.parse.urlparse(used.inputFiles()[0]).path).parent
+    discard(used)
+    assert not folder.exists() and kept.count() == 3
+    with pytest.raises(KeyError):
+        discard(spark.range(3))

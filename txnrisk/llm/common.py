@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -39,12 +40,28 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_CLEAN_UP, before)
 
 
+#: The new folder that each table of ``staged`` was written to.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back, so that
     later steps neither recompute it nor depend on any one executor. What was
     shuffled to make it isn't needed any more then."""
+    folder = f"{run_dir(df.sparkSession, 'llm')}/{name}"
     with shuffles_removed(df.sparkSession):
-        return stage_table(df, f"{run_dir(df.sparkSession, 'llm')}/{name}")
+        table = stage_table(df, folder)
+    _folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``staged`` has written. Only for tables that nothing
+    will read again: all that was made from them must have been staged itself."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def with_any_columns(documents: DataFrame, used: tuple[str, ...], change: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import shuffles_removed, staged
+from txnrisk.llm.common import discard, shuffles_removed, staged
 from txnrisk.llm.hashing import mixed, word_hashes
 from txnrisk.llm.interning import slices
 from txnrisk.llm.sieve import make_sieve, passes
@@ -34,6 +34,9 @@ from txnrisk.llm.sieve import make_sieve, passes
 DEPTH = 3
 #: Places of the table of entries that every task holds.
 HELD = 1 << 20
+#: Passes in which the other entries are joined. A pass shuffles this part of
+#: the keys, so the rest takes no room on the executors' disks meanwhile.
+PASSES = 8
 #: The token after the last word of a text.
 END = mixed(np.full(1, DEPTH, np.uint64))[0]
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -150,23 +153,29 @@ def grow(texts: DataFrame, words: DataFrame, least_times: int, least_gain: float
     after the longest kept suffix, and ``rest`` the log10 of what the context
     leaves to that suffix."""
     levels, sieves = [words.withColumn("context", F.lit(0).cast("long"))], []
-    pairs = levels[0]
+    # A frequent context is a frequent pair of the length before.
+    frequent = make_sieve(_longer(levels[0].where(F.col("times") >= least_times)))
     for depth in range(1, DEPTH + 1):
-        # A frequent context is a frequent pair of the length before.
-        counts = _count_pairs(texts, depth, make_sieve(_longer(pairs.where(F.col("times") >= least_times))))
+        counts = _count_pairs(texts, depth, frequent)
         # Words that follow only once all gain the same; they become one row.
         again = F.when(F.col("times") > 1, F.col("word")).alias("word")
         found = counts.groupBy(*[f"c{k}" for k in range(1, depth + 1)], again).agg(F.sum("times").alias("times"), F.count("*").alias("followers"))
         found = staged(found, f"pairs{depth}")
         kept = staged(_kept_contexts(found, depth, levels, least_times, least_gain), f"kept{depth}")
         sieves.append(make_sieve(kept.select("context")))
+        pairs = found.where(F.col("word").isNotNull() & (F.col("times") >= least_times))
+        frequent = make_sieve(_longer(pairs.withColumnRenamed(f"c{depth}", "context")))
+        discard(found)
         # Counted again for these contexts alone: to keep all counts from the
         # first time would take more room than anything else here.
-        own = staged(_count_pairs(texts, depth, sieves[-1]), f"counts{depth}").join(kept.withColumnRenamed("context", f"c{depth}"), f"c{depth}")
+        counts = staged(_count_pairs(texts, depth, sieves[-1]), f"counts{depth}")
+        own = counts.join(kept.withColumnRenamed("context", f"c{depth}"), f"c{depth}")
         own = _with_suffix_share(own, depth, levels).withColumn("share", F.expr("(times + followers * below) / (places + followers)"))
-        gain, rest = F.expr("log10(share / below)").alias("gain"), F.expr("log10(followers / (places + followers))").alias("rest")
-        levels.append(staged(own.select(F.col(f"c{depth}").alias("context"), "word", "times", "share", gain, rest), f"level{depth}"))
-        pairs = found.where("word IS NOT NULL").withColumnRenamed(f"c{depth}", "context")
+        gain, rest = F.expr("log10(share / below)"), F.expr("log10(followers / (places + followers))")
+        values = {"share": F.col("share"), "gain": gain, "rest": rest}
+        level = own.select(F.col(f"c{depth}").alias("context"), "word", "times", *[v.cast("float").alias(k) for k, v in values.items()])
+        levels.append(staged(level, f"level{depth}"))
+        discard(counts, kept)
     return levels, sieves
 
 
@@ -179,7 +188,8 @@ def _entries(levels: list[DataFrame], unseen: float) -> DataFrame:
     unknown word, for each word alone, each context with a word, and each
     context alone (with word 0). ``needed`` says how often that was so in training."""
     none, zero = F.lit(0.0), F.lit(0).cast("long")
-    parts = [levels[0].select("context", "word", F.col("times").alias("needed"), F.log10(2 * F.col("times") + 1).alias("base"), F.log10(F.col("share") / F.lit(unseen)).alias("more"))]
+    more = F.log10(F.col("share") / F.lit(unseen)).cast("float").alias("more")
+    parts = [levels[0].select("context", "word", F.col("times").alias("needed"), F.log10(2 * F.col("times") + 1).alias("base"), more)]
     for level in levels[1:]:
         parts.append(level.select("context", "word", F.col("times").alias("needed"), none.alias("base"), (F.col("gain") - F.col("rest")).alias("more")))
         parts.append(level.groupBy("context").agg(F.sum("times").alias("needed"), F.first("rest").alias("more")).select("context", zero.alias("word"), "needed", none.alias("base"), "more"))
@@ -189,7 +199,7 @@ def _entries(levels: list[DataFrame], unseen: float) -> DataFrame:
             key = _key(*(batch.column(i).to_numpy().astype(np.uint64) for i in range(2))).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(key), *batch.columns[2:]], ["key", "needed", "base", "more"])
 
-    return staged(reduce(DataFrame.unionAll, parts).mapInArrow(run, "key long, needed long, base double, more double"), "entries")
+    return staged(reduce(DataFrame.unionAll, parts).mapInArrow(run, "key long, needed long, base double, more float"), "entries")
 
 
 def _held(entries: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -208,10 +218,10 @@ def _held(entries: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _looked_up(documents: DataFrame, held_out: Column, sieves: list[np.ndarray], known: np.ndarray, held: tuple[np.ndarray, ...]) -> DataFrame:
     """For each row of ``documents`` what ``held`` adds to its scores: row,
     doc_id, held_out, n_tokens, n_known, base and more. And for what isn't
-    there but passes the sieve of ``known`` keys rows with row, n (0 for the others), key, and whether it is a word alone."""
+    there but passes the sieve of ``known`` keys rows with row, n (0 for the others) and key."""
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     own = documents.select("doc_id").schema.simpleString()[7:-1]
-    schema = f"row long, {own}, held_out boolean, n_tokens long, n_known long, base double, more double, key long, n long, a_word boolean"
+    schema = f"row long, {own}, held_out boolean, n_tokens long, n_known long, base double, more double, key long, n long"
     names = [part.split(" ")[0].split(":")[0] for part in schema.split(", ")]
     shared = documents.sparkSession.sparkContext.broadcast((sieves, known, held))
 
@@ -232,19 +242,30 @@ def _looked_up(documents: DataFrame, held_out: Column, sieves: list[np.ndarray],
                 sums = [np.bincount(of[found], x[at[found]], size) for x in (base, more)]
                 counts = [np.bincount(x, minlength=size) for x in (text, of[found & a_word])]
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:3], *map(pa.array, [*counts, *sums]), pa.nulls(size, pa.int64()), pa.array(np.zeros(size, np.int64)), pa.nulls(size, pa.bool_())], names
+                    [*batch.columns[:3], *map(pa.array, [*counts, *sums]), pa.nulls(size, pa.int64()), pa.array(np.zeros(size, np.int64))], names
                 )
                 others = ~found & passes(known, key)
-                of, key, a_word = of[others], key[others], a_word[others]
+                of, key = of[others], key[others]
                 first, n = _distinct(key, of.astype(np.uint64))
                 row = batch.column(0).take(pa.array(of[first]))
                 empty = [pa.nulls(len(first), field.type) for field in batch.schema][1:3]
                 zeros = [pa.nulls(len(first), kind) for kind in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-                yield pa.RecordBatch.from_arrays([row, *empty, *zeros, *map(pa.array, (key[first].astype(np.int64), n, a_word[first]))], names)
+                yield pa.RecordBatch.from_arrays([row, *empty, *zeros, *map(pa.array, (key[first].astype(np.int64), n))], names)
 
     return staged(rows.mapInArrow(run, schema), "looked-up")
 
 
+def _joined(found: DataFrame, entries: DataFrame, number: int) -> DataFrame:
+    """(row, _known, _base, _more): what the entries of one pass add to each row."""
+    now = F.pmod("key", F.lit(PASSES)) == number
+    places = found.where((F.col("n") > 0) & now).select("row", "key", "n")
+    both = places.join(entries.where(now).select("key", "base", "more"), "key")
+    # Only a word alone has a base score.
+    known = F.sum(F.when(F.col("base") > 0, F.col("n")).otherwise(0)).alias("_known")
+    base, more = (F.sum(F.col("n") * F.col(c)).alias(f"_{c}") for c in ("base", "more"))
+    return staged(both.groupBy("row").agg(known, base, more), f"pass{number}")
+
+
 def score_documents(documents: DataFrame, held_out: Column, least_times: int = 16, least_gain: float = 20.0) -> DataFrame:
     """Train on the rows of ``documents`` (doc_id, text) where ``held_out``
     isn't true, and score all rows.
@@ -258,24 +279,24 @@ def score_documents(documents: DataFrame, held_out: Column, least_times: int = 1
     With nothing to train on, every token is unknown and sure.
     """
     texts = documents.where(~F.coalesce(held_out, F.lit(False))).select("text")
-    words = staged(_count_words(texts), "words")
+    counted = staged(_count_words(texts), "words")
     of_times = [F.count("*"), F.count_if(F.col("times") == 1), F.count_if(F.col("times") == 2)]
-    total, distinct, once, twice = words.agg(F.coalesce(F.sum("times"), F.lit(0)), *of_times).first()
+    total, distinct, once, twice = counted.agg(F.coalesce(F.sum("times"), F.lit(0)), *of_times).first()
     # Each seen word gives up a part of one occurrence. Together that is the
     # chance of meeting a word never seen.
     discount = (once or 1) / ((once or 1) + 2 * (twice or 1))
     unseen = discount * distinct / total if total else 1.0
     base_unseen = 0.5 / (total + 0.5 * (distinct + 1))
-    words = words.withColumn("share", (F.col("times") - F.lit(discount)) / F.lit(float(total or 1)))
+    words = counted.withColumn("share", (F.col("times") - F.lit(discount)) / F.lit(float(total or 1)))
     levels, sieves = grow(texts, words, least_times, least_gain)
 
     # A place scores as an unknown word, and what each entry adds to that.
     entries = _entries(levels, unseen)
+    discard(counted, *levels[1:])
     found = _looked_up(documents, held_out, sieves, make_sieve(entries.select("key")), _held(entries))
-    others = found.where("n > 0").select("row", "key", "n", "a_word").join(entries.select("key", "base", "more"), "key")
-    others = others.groupBy("row").agg(
-        F.sum(F.when(F.col("a_word"), F.col("n")).otherwise(0)).alias("_known"), F.sum(F.col("n") * F.col("base")).alias("_base"), F.sum(F.col("n") * F.col("more")).alias("_more")
-    )
+    sums = reduce(DataFrame.unionAll, [_joined(found, entries, i) for i in range(PASSES)])
+    others = sums.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("_known", "_base", "_more")])
+    discard(entries)
     n_tokens, none = F.col("n_tokens"), F.lit(0)
     return found.where("n = 0").join(others, "row", "left").select(
         "doc_id",
