@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import WORD, staged, with_any_columns
+from txnrisk.llm.common import WORD, discard, staged, with_any_columns
 
 #: Characters of a line that vary in one hashed piece. A variant's hash is made
 #: of those of the text before, in and after the piece, so that a very long
@@ -143,6 +143,7 @@ def repeated_lines(documents: DataFrame, least_chars: int = 20) -> DataFrame:
     texts = staged(
         sifted.join(wanted.drop("hash"), _HERE).select(here.alias("first"), "line", "n").distinct(), "texts"
     )
+    discard(wanted)
 
     found = distinct.join(_near(texts), "first", "left").where("first < last OR near IS NOT NULL")
     copy = here != F.col("first")

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import staged, with_any_columns
+from txnrisk.llm.common import discard, staged, with_any_columns
 from txnrisk.llm.hashing import mixed, shingle_sets
 
 BANDS, BAND_ROWS = 56, 4
@@ -263,7 +263,7 @@ def _merged(parts: DataFrame, links: DataFrame, name: str) -> DataFrame:
         .distinct(),
         f"{name}-edges",
     )
-    labels, moved, step = edges.select("x").distinct().withColumn("label", F.col("x")), 1, 0
+    labels, moved, step, written = edges.select("x").distinct().withColumn("label", F.col("x")), 1, 0, [edges]
     while moved:
         near = edges.join(labels.select(F.col("x").alias("y"), F.col("label").alias("_near")), "y")
         least = near.groupBy("x").agg(F.min("_near").alias("_near"))
@@ -273,14 +273,17 @@ def _merged(parts: DataFrame, links: DataFrame, name: str) -> DataFrame:
         roots = hooked.select(F.col("x").alias("_hook"), F.col("_hook").alias("_root"))
         stepped = hooked.join(roots, "_hook").select("x", F.least("_hook", "_root").alias("_new"), "label")
         stepped = staged(stepped, f"{name}-step{step}")
+        written += [hooked, stepped]
         moved = stepped.where("_new <> label").limit(1).count()
         labels, step = stepped.select("x", F.col("_new").alias("label")), step + 1
-    return staged(
+    merged = staged(
         parts.join(labels.withColumnRenamed("x", "part"), "part", "left").select(
             "node", F.coalesce("label", "part").alias("part")
         ),
         f"{name}-parts",
     )
+    discard(*written)
+    return merged
 
 
 def _hub_pairs(members: DataFrame) -> DataFrame:
@@ -339,6 +342,7 @@ def link_documents(documents: DataFrame, percent: int = 75, hub_rounds: int = 2)
         pairs = _hub_pairs(keyed.join(parts, "node"))
         parts = _merged(parts, _similar(pairs, sets, percent), f"hubs{i}")
     links = staged(_tree_links(_cells(keyed.join(parts, "node"), sets), percent), "links")
+    discard(keyed, sets)
     parts = _merged(parts, links, "trees")
 
     least = parts.join(involved, "node").groupBy("part").agg(F.min("least_doc").alias("component"))
