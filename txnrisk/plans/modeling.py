@@ -3,33 +3,39 @@
 Model input follows the project's preparation: the merged table is cleaned
 (columns at least 95% present, complete rows), every string column is
 indexed and one-hot encoded with encoders fitted on all clean rows, and the
-rows are split 70/30 by a hash of the key. The encoded training and test
-tables are written and read back, so every search and fit starts from
-columnar files instead of recomputing the join and the profile.
+rows are split 70/30 by a hash of the key. The encoded rows are written once,
+partitioned by part, so every search and fit starts from columnar files
+instead of recomputing the join and the profile.
+
+Several jobs can share one preparation: ``prepare_input`` writes it to a folder,
+and each training job takes that folder as ``prepared``. Without it, a job
+prepares its own input from the stored tables.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import features as feat
 from txnrisk.operators import metrics, models, profile, relational, sampling, tuning
-from txnrisk.plans.exploration import merged
+from txnrisk.plans.exploration import clean, merged
 from txnrisk.session import run_dir
-from txnrisk.sources.staging import read_staged, write_table
+from txnrisk.sources.staging import stage_table, write_table
 from txnrisk.sources.tables import IDENTITIES, KEY, LABEL, TRANSACTIONS
 
 
+#: The column that the encoded rows are partitioned by.
+PART = "_part"
+
+
 @dataclass
 class ModelInput:
     train: DataFrame
     test: DataFrame
     features: list[tuple[str, str]]
-    encoder: PipelineModel
     out: str
 
     @property
@@ -41,24 +47,30 @@ def with_label(df: DataFrame) -> DataFrame:
     return df.withColumn("label", F.col(LABEL).cast("double"))
 
 
-def prepare(spark: SparkSession, data_dir: str, job: str) -> ModelInput:
-    """Merge, clean, encode and split; write the clean, encoded training and
-    encoded test tables and the fitted encoders under a new run folder."""
-    out = run_dir(spark, job)
-    m = merged(spark, data_dir)
-    write_table(m, f"{out}/merged")
-    m = read_staged(spark, f"{out}/merged", m.schema)
-    clean, _ = profile.clean_table(m)
-    write_table(clean, f"{out}/clean")
-    clean = read_staged(spark, f"{out}/clean", clean.schema)
-    encoder, encoded = feat.encode_categoricals(clean)
+def write_input(m: DataFrame, out: str) -> None:
+    """Clean and encode the merged rows ``m`` and write them below ``out``
+    with the fitted encoders."""
+    rows, _ = profile.clean_table(m)
+    rows = stage_table(rows, f"{out}/clean")
+    encoder, encoded = feat.encode_categoricals(rows)
     encoder.write().save(f"{out}/encoder")
-    part = sampling.split_part()
-    write_table(encoded.where(part == "train"), f"{out}/train")
-    write_table(encoded.where(part == "test"), f"{out}/test")
-    train = spark.read.parquet(f"{out}/train")
-    test = spark.read.parquet(f"{out}/test")
-    return ModelInput(train, test, feat.select_features(encoded), encoder, out)
+    write_table(encoded.withColumn(PART, sampling.split_part()), f"{out}/encoded", partition_by=[PART])
+
+
+def prepare_input(spark: SparkSession, data_dir: str, out: str) -> str:
+    """Merge, clean, encode and split the stored tables into the new folder
+    ``out``, for use by any number of training jobs."""
+    write_input(stage_table(merged(spark, data_dir), f"{out}/merged"), out)
+    return out
+
+
+def prepare(spark: SparkSession, data_dir: str, job: str, prepared: str | None = None) -> ModelInput:
+    """The model input in the folder ``prepared``, or one made for this run.
+    What the job writes goes to a new run folder either way."""
+    out = run_dir(spark, job)
+    encoded = spark.read.parquet(f"{prepared or prepare_input(spark, data_dir, out)}/encoded")
+    train, test = (encoded.where(F.col(PART) == part).drop(PART) for part in ("train", "test"))
+    return ModelInput(train, test, feat.select_features(train), out)
 
 
 # -------------------------------------------------------------- preparation
@@ -78,27 +90,28 @@ def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted encoding of every string column of the clean table; the
     encoders are kept and the encoded table is written beside them."""
     out = run_dir(spark, "encode_categoricals")
-    c, _ = profile.clean_table(merged(spark, data_dir))
-    write_table(c, f"{out}/clean")
-    c = read_staged(spark, f"{out}/clean", c.schema)
+    c = stage_table(clean(spark, data_dir), f"{out}/clean")
     encoder, encoded = feat.encode_categoricals(c)
     encoder.write().save(f"{out}/encoder")
     write_table(encoded, f"{out}/encoded")
     return feat.encoding_report(c)
 
 
+def _predictors(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
+    """The clean table's predictors. Their names follow from its columns, so
+    nothing is encoded and no level counted."""
+    pruned, _ = profile.prune_sparse_columns(merged(spark, data_dir))
+    return feat.select_features(pruned)
+
+
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictor list of the encoded clean table."""
-    c, _ = profile.clean_table(merged(spark, data_dir))
-    encoded = feat.fit_encoder(c).transform(c.limit(0)) if profile.string_columns(c) else c
-    return feat.feature_table(spark, feat.select_features(encoded))
+    return feat.feature_table(spark, _predictors(spark, data_dir))
 
 
 def reduced_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictor list without the engineered V columns."""
-    c, _ = profile.clean_table(merged(spark, data_dir))
-    encoded = feat.fit_encoder(c).transform(c.limit(0)) if profile.string_columns(c) else c
-    return feat.feature_table(spark, feat.reduced_features(feat.select_features(encoded)))
+    return feat.feature_table(spark, feat.reduced_features(_predictors(spark, data_dir)))
 
 
 def split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,22 +160,22 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- single fits
 
 
-def _fit_and_score(spark: SparkSession, data_dir: str, job: str, classifier) -> DataFrame:
-    mi = prepare(spark, data_dir, job)
+def _fit_and_score(spark: SparkSession, data_dir: str, prepared: str | None, job: str, classifier) -> DataFrame:
+    mi = prepare(spark, data_dir, job, prepared)
     model = models.fit(with_label(mi.train), mi.predictors, classifier)
     return models.score(model, with_label(mi.test))
 
 
-def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_and_score(spark, data_dir, "fit_logistic", models.logistic(regParam=0.01, elasticNetParam=0.0, maxIter=15))
+def fit_logistic(spark: SparkSession, data_dir: str, prepared: str | None = None) -> DataFrame:
+    return _fit_and_score(spark, data_dir, prepared, "fit_logistic", models.logistic(regParam=0.01, elasticNetParam=0.0, maxIter=15))
 
 
-def fit_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_and_score(spark, data_dir, "fit_tree", models.tree(maxDepth=5, maxBins=135))
+def fit_tree(spark: SparkSession, data_dir: str, prepared: str | None = None) -> DataFrame:
+    return _fit_and_score(spark, data_dir, prepared, "fit_tree", models.tree(maxDepth=5, maxBins=135))
 
 
-def fit_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_and_score(spark, data_dir, "fit_gbt", models.boosted(maxDepth=5, maxBins=200, maxIter=20))
+def fit_gbt(spark: SparkSession, data_dir: str, prepared: str | None = None) -> DataFrame:
+    return _fit_and_score(spark, data_dir, prepared, "fit_gbt", models.boosted(maxDepth=5, maxBins=200, maxIter=20))
 
 
 # ------------------------------------------------------------------ searches
@@ -181,51 +194,51 @@ def _write_search(spark: SparkSession, mi: ModelInput, result: tuning.SearchResu
     return spark.read.parquet(f"{mi.out}/{name}_results")
 
 
-def tune_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_mixed(spark: SparkSession, data_dir: str, prepared: str | None = None) -> DataFrame:
     """12 logistic and 2 tree candidates by 4-fold ROC area; best refitted and saved."""
-    mi = prepare(spark, data_dir, "tune_mixed")
+    mi = prepare(spark, data_dir, "tune_mixed", prepared)
     return _write_search(spark, mi, _search(mi, tuning.mixed_candidates()), "mixed")
 
 
-def tune_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_gbt(spark: SparkSession, data_dir: str, prepared: str | None = None) -> DataFrame:
     """8 boosted-tree candidates by 4-fold ROC area; best refitted and saved."""
-    mi = prepare(spark, data_dir, "tune_gbt")
+    mi = prepare(spark, data_dir, "tune_gbt", prepared)
     return _write_search(spark, mi, _search(mi, tuning.gbt_candidates()), "gbt")
 
 
-def tune_reduced_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_reduced_tree(spark: SparkSession, data_dir: str, prepared: str | None = None) -> DataFrame:
     """Two trees on the predictors without the engineered V columns."""
-    mi = prepare(spark, data_dir, "tune_reduced_tree")
+    mi = prepare(spark, data_dir, "tune_reduced_tree", prepared)
     reduced = [n for n, _ in feat.reduced_features(mi.features)]
     return _write_search(spark, mi, _search(mi, tuning.tree_candidates(), reduced), "reduced_tree")
 
 
-def cv_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_results(spark: SparkSession, data_dir: str, prepared: str | None = None) -> DataFrame:
     """Per-fold ROC areas of every mixed-search candidate, written as a table."""
-    mi = prepare(spark, data_dir, "cv_results")
+    mi = prepare(spark, data_dir, "cv_results", prepared)
     result = _search(mi, tuning.mixed_candidates())
     write_table(result.per_fold(spark), f"{mi.out}/cv_results")
     return spark.read.parquet(f"{mi.out}/cv_results")
 
 
-def best_worst(spark: SparkSession, data_dir: str) -> DataFrame:
-    mi = prepare(spark, data_dir, "best_worst")
+def best_worst(spark: SparkSession, data_dir: str, prepared: str | None = None) -> DataFrame:
+    mi = prepare(spark, data_dir, "best_worst", prepared)
     summary = _search(mi, tuning.mixed_candidates()).summary(spark)
     return tuning.best_worst(summary)
 
 
-def score(spark: SparkSession, data_dir: str) -> DataFrame:
+def score(spark: SparkSession, data_dir: str, prepared: str | None = None) -> DataFrame:
     """Held-out scores from the saved best model of the mixed search."""
-    mi = prepare(spark, data_dir, "score")
+    mi = prepare(spark, data_dir, "score", prepared)
     result = _search(mi, tuning.mixed_candidates())
     path = models.save_model(result.best_model, f"{mi.out}/best_model")
     return models.score(models.load_model(path), with_label(mi.test))
 
 
-def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def persist_model(spark: SparkSession, data_dir: str, prepared: str | None = None) -> DataFrame:
     """Save the best mixed-search model, reload it and score the test rows
     with both copies side by side."""
-    mi = prepare(spark, data_dir, "persist_model")
+    mi = prepare(spark, data_dir, "persist_model", prepared)
     result = _search(mi, tuning.mixed_candidates())
     path = models.save_model(result.best_model, f"{mi.out}/best_model")
     test = with_label(mi.test)
@@ -263,8 +276,8 @@ def _holdout_report(scored: DataFrame) -> DataFrame:
     return combine_scalars(hard, auc)
 
 
-def _train_and_evaluate(spark: SparkSession, data_dir: str, job: str, candidates, misclassified: bool) -> DataFrame:
-    mi = prepare(spark, data_dir, job)
+def _train_and_evaluate(spark: SparkSession, data_dir: str, prepared: str | None, job: str, candidates, misclassified: bool) -> DataFrame:
+    mi = prepare(spark, data_dir, job, prepared)
     result = _search(mi, candidates)
     _write_search(spark, mi, result, "search")
     model = models.load_model(f"{mi.out}/search_best_model")
@@ -281,19 +294,19 @@ def _train_and_evaluate(spark: SparkSession, data_dir: str, job: str, candidates
     )
 
 
-def train_and_evaluate_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _train_and_evaluate(spark, data_dir, "train_and_evaluate_mixed", tuning.mixed_candidates(), True)
+def train_and_evaluate_mixed(spark: SparkSession, data_dir: str, prepared: str | None = None) -> DataFrame:
+    return _train_and_evaluate(spark, data_dir, prepared, "train_and_evaluate_mixed", tuning.mixed_candidates(), True)
 
 
-def train_and_evaluate_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _train_and_evaluate(spark, data_dir, "train_and_evaluate_boosted", tuning.gbt_candidates(), False)
+def train_and_evaluate_boosted(spark: SparkSession, data_dir: str, prepared: str | None = None) -> DataFrame:
+    return _train_and_evaluate(spark, data_dir, prepared, "train_and_evaluate_boosted", tuning.gbt_candidates(), False)
 
 
-def train_fraud_model_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_fraud_model_from_raw(spark: SparkSession, data_dir: str, prepared: str | None = None) -> DataFrame:
     """From the raw tables to a saved fraud model and its held-out report:
     both searches, the winner by mean cross-validated ROC area (the mixed
     search on a tie), one report row per family winner and the overall one."""
-    mi = prepare(spark, data_dir, "train_fraud_model_from_raw")
+    mi = prepare(spark, data_dir, "train_fraud_model_from_raw", prepared)
     mixed = _search(mi, tuning.mixed_candidates())
     gbt = _search(mi, tuning.gbt_candidates())
     _write_search(spark, mi, mixed, "mixed")
