@@ -79,3 +79,22 @@ def test_reloaded_model_scores_alike(spark, prepared, small_search):
     for r in rows:
         assert r.probability == r.probability_reloaded == scores[r.TransactionID]
         assert r.prediction == r.prediction_reloaded
+
+
+def test_one_fit_serves_boosted_candidates_that_differ_in_trees_only(spark, prepared):
+    data = modeling.prepare(spark, "", "test", prepared)
+    train = sampling.assign_folds(modeling.with_label(data.train))
+    few, many = (tuning.Candidate(i, "gbt", {"maxDepth": 2, "maxBins": 16, "maxIter": n}) for i, n in enumerate((2, 4)))
+    assert tuning._shared_fits([few, many]) == [[many, few]]
+    both = tuning.cross_validate(train, data.predictors, [few, many], folds=2)
+    for candidate in (few, many):
+        alone = tuning.cross_validate(train, data.predictors, [candidate], folds=2)
+        for fold in (0, 1):
+            assert both.fold_auc[candidate.number, fold] == pytest.approx(alone.fold_auc[candidate.number, fold], abs=1e-9)
+
+
+def test_fewer_fits_run_side_by_side_on_more_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert tuning._fits_at_once(spark.range(1000), 50, 8) == 8
+    assert tuning._fits_at_once(spark.range(1000), cores * tuning.CACHE_PER_CORE // 16_000, 8) == 2
+    assert tuning._fits_at_once(spark.range(1000), cores * tuning.CACHE_PER_CORE, 8) == 1
