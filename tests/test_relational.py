@@ -53,3 +53,12 @@ def test_fraud_filter_reaches_the_scan(spark, sf001):
 
     plan = exploration.filter_label(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(isFraud,1)" in plan
+
+
+def test_only_rows_of_repeated_keys_are_grouped(spark):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (3, None), (3, None), (3, None), (None, "c"), (None, "c")]
+    df = spark.createDataFrame(rows, "TransactionID bigint, s string")
+    once = relational.dedupe(df)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted({*rows}, key=str)
+    plan = once._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan

@@ -1,10 +1,8 @@
 """Projections, label filters, key joins and the wide-to-cell reshaping.
 
 The merged table joins transactions to identity records on the key. Repeated
-deliveries are removed with ``dropDuplicates([key])``, of identity records
-before the join and of transactions after it. A sort-merge join leaves its
-rows hash-partitioned on the key, so the second removal needs no further
-exchange.
+deliveries are removed from both before. Only rows whose key repeats are
+compared for that; the others, nearly all, are never sorted.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions import cell_struct, q
+from txnrisk.functions import cell_struct, is_string, q
 from txnrisk.sources.tables import KEY, LABEL
 
 
@@ -33,12 +31,20 @@ def dedupe(df: DataFrame, key: str | None = KEY) -> DataFrame:
     """Remove repeated deliveries.
 
     With ``key``, rows sharing a key are taken to be copies (as the tables
-    promise) and one is kept; the result is partitioned on the key. Without a
-    key every column is compared.
+    promise) and one is kept. Without a key every column is compared.
+
+    Spark sorts rows with text to group them, which takes long for wide ones.
+    So the keys that repeat are found first, and only their rows are grouped.
     """
     if key is None:
         return df.distinct()
-    return df.dropDuplicates([key])
+    if not any(is_string(f.dataType) for f in df.schema.fields if f.name != key):
+        return df.dropDuplicates([key])
+    repeated = df.groupBy(F.col(q(key)).alias("__key")).agg(F.count(F.lit(1)).alias("__rows"))
+    repeated = repeated.where("__rows > 1").select("__key")
+    same = F.col(q(key)).eqNullSafe(F.col("__key"))
+    once = df.join(repeated, same, "left_anti")
+    return once.unionByName(df.join(repeated, same, "left_semi").dropDuplicates([key]))
 
 
 def join_on_key(left: DataFrame, right: DataFrame, key: str = KEY) -> DataFrame:
@@ -55,9 +61,8 @@ def join_on_key(left: DataFrame, right: DataFrame, key: str = KEY) -> DataFrame:
 
 def merge_tables(txn: DataFrame, ident: DataFrame, key: str = KEY) -> DataFrame:
     """The merged table: one row per key that both sides have, transaction
-    columns first. Repeated transactions are removed after the join, when
-    those without an identity record, most of them, are already gone."""
-    return dedupe(join_on_key(txn, dedupe(ident, key), key), key)
+    columns first."""
+    return join_on_key(dedupe(txn, key), dedupe(ident, key), key)
 
 
 def to_cells(df: DataFrame, key: str = KEY, extra_ids: Iterable[str] = ()) -> DataFrame:

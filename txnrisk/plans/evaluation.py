@@ -23,7 +23,7 @@ def scored_pairs(spark: SparkSession, data_dir: str, require: str = "score") ->
     with a non-null ``require`` column."""
     scores = tables.model_scores(spark, data_dir).dropDuplicates([KEY, "model_name"])
     scores = scores.where(F.col(require).isNotNull())
-    labels = relational.dedupe(tables.transactions(spark, data_dir)).select(KEY, LABEL)
+    labels = relational.dedupe(tables.transactions(spark, data_dir).select(KEY, LABEL))
     return scores.join(labels, KEY).select(
         "model_name",
         KEY,

@@ -117,14 +117,14 @@ def reduced_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def split(spark: SparkSession, data_dir: str) -> DataFrame:
     from txnrisk.sources import tables
 
-    txn = relational.dedupe(tables.transactions(spark, data_dir)).select(KEY)
+    txn = relational.dedupe(tables.transactions(spark, data_dir).select(KEY))
     return sampling.with_part(txn)
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     from txnrisk.sources import tables
 
-    txn = relational.dedupe(tables.transactions(spark, data_dir)).select(KEY)
+    txn = relational.dedupe(tables.transactions(spark, data_dir).select(KEY))
     train, _ = sampling.split(txn)
     return sampling.assign_folds(train)
 
