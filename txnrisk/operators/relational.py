@@ -70,17 +70,16 @@ def to_cells(df: DataFrame, key: str = KEY, extra_ids: Iterable[str] = ()) -> Da
     the key) with the column's 1-based position, the value as a double for
     numeric columns and the text for string columns.
 
-    One ``unpivot`` over typed structs: no driver round trip and no per-column
-    job, however wide the table.
+    The cells of a row are one array that is then unfolded: no driver round
+    trip, no per-column job and one projection of each row, however wide the table.
     """
     ids = [key, *extra_ids]
     cells = [
-        cell_struct(f.name, f.dataType, pos).alias(f.name)
+        F.struct(F.lit(f.name).alias("column_name"), cell_struct(f.name, f.dataType, pos).alias("cell"))
         for pos, f in enumerate(df.schema.fields, start=1)
         if f.name not in ids
     ]
-    wide = df.select(*[F.col(q(c)) for c in ids], *cells)
-    long = wide.unpivot(ids, [c for c in wide.columns if c not in ids], "column_name", "cell")
+    long = df.select(*[F.col(q(c)) for c in ids], F.inline(F.array(*cells)))
     return long.select(
         *[F.col(q(c)) for c in ids],
         "column_name",
