@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import is_numeric, is_string, q
-from txnrisk.operators.metrics import LABEL, SCORE, curve_points
+from txnrisk.operators.metrics import LABEL, SCORE, running_counts
+from txnrisk.session import run_dir
+from txnrisk.sources.staging import stage_table
 
 
 def _long(df: DataFrame, cols: list[str], kind: str, is_new: bool) -> DataFrame:
@@ -42,14 +44,16 @@ def column_drift(old: DataFrame, new: DataFrame, leave_out: Iterable[str] = ())
         rows = _long(old, cols, kind, False).unionByName(_long(new, cols, kind, True))
         if kind == "double":
             rows = rows.withColumn(SCORE, F.when(~F.isnan(SCORE), value))
-        # Equal values are added up before anything else is done with them.
+        # Equal values are added up before anything else is done with them, and
+        # kept, so that the tables are read and unfolded only once.
         counts = rows.groupBy("column", SCORE).agg(F.count_if(~is_new).alias("n_old"), F.count_if(is_new).alias("n_new"))
-        present = rows.where(value.isNotNull())
+        counts = stage_table(counts, f"{run_dir(old.sparkSession, 'column_drift')}/counts")
         sides = [F.sum(c).alias(f"all_{c}") for c in ("n_old", "n_new")]
         sides += [F.coalesce(F.sum(F.when(value.isNull(), F.col(c))), F.lit(0)).alias(f"no_{c}") for c in ("n_old", "n_new")]
         totals = counts.groupBy("column").agg(*sides)
         if kind == "double":
-            points = curve_points(present, ["column"])
+            present = counts.where(value.isNotNull()).select("column", SCORE, F.col("n_new").alias("p"), F.col("n_old").alias("n"))
+            points = running_counts(present, ["column"])
             gap = F.abs(F.try_divide("tp", "n_pos") - F.try_divide("fp", "n_neg"))
             distances = points.groupBy("column").agg(F.max(gap).alias("distance"))
         else:

@@ -187,7 +187,13 @@ def curve_points(scored: DataFrame, by: Sequence[str] = (), buckets: int = CURVE
        (group, bucket), then the offset is added.
     """
     by, scored = _grouped(scored, by)
-    with_b = _in_score_ranges(_distinct_scores(scored, by), by, buckets, "__bucket")
+    return running_counts(_distinct_scores(scored, by), by, buckets)
+
+
+def running_counts(points: DataFrame, by: Sequence[str], buckets: int = CURVE_BUCKETS) -> DataFrame:
+    """:func:`curve_points` of rows already counted: ``points`` has by...,
+    score, p and n, each score of a group once."""
+    with_b = _in_score_ranges(points, by, buckets, "__bucket")
 
     tot = with_b.groupBy(*by, "__bucket").agg(F.sum("p").alias("bp"), F.sum("n").alias("bn"))
     wg = Window.partitionBy(*by)
