@@ -16,6 +16,7 @@ import xxhash
 from txnrisk.llm import bpe, packing, phrases, resampling
 from txnrisk.llm.batch_bpe import BatchEncoder
 from txnrisk.llm.interning import find_words, intern, slices
+from txnrisk.llm.sieve import make_sieve
 
 #: Invented texts with odd characters, no words, and very long words.
 ODD = [None, "", " \n", "É é ÉÉ", "a\x00b a\x00b", "x" * 300 + " " + "x" * 300, "tab\tand,comma", "\U0001d518 ß́"]
@@ -81,6 +82,23 @@ def test_phrases(documents, monkeypatch, shard):
     assert {tuple(r) for r in phrases.collocations(documents, least, top=7).collect()} == expected
 
 
+def test_longer_phrases_are_counted_only_where_their_parts_are_frequent(documents, monkeypatch):
+    monkeypatch.setattr(phrases, "SHARD", 200)  # so small that nothing repeats much within one
+    texts = documents.select("text")
+    counts = Counter()
+    for row in texts.collect():
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", _lower(row.text)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            counts.update(tuple(words[i : i + k]) for k in (1, 2, 3) for i in range(len(words) - k + 1))
+    often = [len(p) for p, n in counts.items() if n >= 30]
+    short = phrases._frequent_hashes(texts, 1, 2, np.zeros(1, np.uint64), 30)
+    assert short.count() == sum(k < 3 for k in often)
+    sieve = make_sieve(short)
+    assert phrases._frequent_hashes(texts, 3, 3, sieve, 30).count() == often.count(3)
+    parts = [p for p in counts if len(p) == 3 and min(counts[p[:2]], counts[p[1:]]) >= 30]
+    assert len(parts) <= phrases._frequent_hashes(texts, 3, 3, sieve, 1).count() < sum(len(p) == 3 for p in counts)
+
+
 def test_phrases_of_no_texts(documents):
     assert phrases.collocations(documents.limit(0)).count() == 0
     assert phrases.collocations(documents.where("doc_id IN (300, 301)")).count() == 0

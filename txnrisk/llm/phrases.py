@@ -1,21 +1,17 @@
 """Finding phrases, words that follow each other more often than chance has it.
 
-A phrase counts if it occurs often enough in all texts of its language. To
-find those phrases without counting every run of words of the corpus, it is
-cut into shards small enough to be mined completely in memory. A shard with a
-tenth of a language's text looks for phrases that reach a tenth of the
-wanted count there: a phrase that misses its part in every shard can't be
-frequent. What the shards find is put together, and whatever could still be
-frequent is counted exactly over all texts.
-
-A shard reports by how much a phrase exceeds what it may have there unseen. So
-the sum of these surpluses also bounds a phrase's count from above, and
-most phrases that are frequent in only one shard are never counted again.
+A phrase counts if it occurs often enough in all texts of its language. No
+phrase is more frequent than its parts, so the frequent ones are found from
+short to long: words and pairs first, then only runs whose parts were found.
+At that stage phrases are 64-bit hashes, counted over all languages. Each
+length thus shuffles at most one hash and one count for each word of the
+corpus. What was found is then counted exactly, by language and by its text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +26,8 @@ from txnrisk.llm.sieve import make_sieve, passes
 #: Bytes that end a piece of text, which no phrase goes beyond, and all between words.
 BREAKS = byte_set(*b".,;:!?", range(10, 14))
 GAPS = BREAKS | byte_set(9, 32)
-#: Bytes of text in a shard.
-SHARD = 7 << 20
+#: Bytes of text that a task counts at a time.
+SHARD = 4 << 20
 _FACTOR, _TURN = np.uint64(0x9E3779B97F4A7C15), np.uint64(31)
 
 
@@ -60,9 +56,9 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]
 Runs = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 
 
-def _runs(words: Words, longest: int, keep: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[Runs]:
-    """For each length the runs of words that ``keep`` chooses by hash and
-    count: the length, a hash, the first word of one occurrence, and the count.
+def _runs(words: Words, longest: int, keep: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[Runs]:
+    """For each length the runs of words that ``keep`` chooses by length and
+    hash: the length, a hash, the first word of one occurrence, and the count.
 
     A run goes on only where it and the run one word later are both kept.
     Runs are told apart by the number of their beginning and their last word,
@@ -73,7 +69,7 @@ def _runs(words: Words, longest: int, keep: Callable[[np.ndarray, np.ndarray], n
     text = np.searchsorted(words.begins, np.arange(len(words.starts)), side="right")
     piece = np.cumsum(np.diff(words.breaks, prepend=0).astype(bool) | np.diff(text, prepend=0).astype(bool))
     at, run, run_hash, count = np.arange(len(number)), number, hashes, np.bincount(number, minlength=len(owners))
-    kept = keep(run_hash, count)
+    kept = keep(1, run_hash)
     yield 1, run_hash[kept], owners[kept], count[kept]
     for length in range(2, longest + 1):
         goes_on = np.zeros(len(piece) + 1, bool)
@@ -90,31 +86,31 @@ def _runs(words: Words, longest: int, keep: Callable[[np.ndarray, np.ndarray], n
         first = at[first]
         before = run_hash[beginning[first]]
         run_hash = (before << _TURN | before >> (np.uint64(64) - _TURN)) * _FACTOR + hashes[number[first + length - 1]]
-        kept = keep(run_hash, count)
+        kept = keep(length, run_hash)
         yield length, run_hash[kept], first[kept], count[kept]
 
 
-def _local_candidates(texts: DataFrame, shares: dict[str, int], least: int, longest: int) -> DataFrame:
-    """(lang, phrase, surplus): hashes of the phrases that are frequent in some
-    shard, and by how much the count may exceed what shards leave unseen.
-    The row with a null phrase has the sum of what they may leave unseen.
+def _frequent_hashes(texts: DataFrame, shortest: int, longest: int, sieve: np.ndarray, least: int) -> DataFrame:
+    """(phrase): hashes of the phrases of ``shortest`` to ``longest`` words that
+    occur ``least`` times or more in ``texts``. Only those are counted whose
+    parts of fewer than ``shortest`` words all pass ``sieve``."""
+    shared = texts.sparkSession.sparkContext.broadcast(sieve)
 
-    ``shares`` has the bytes of each language."""
+    def keep(length: int, hashes: np.ndarray) -> np.ndarray:
+        return np.ones(len(hashes), bool) if length >= shortest else passes(shared.value, hashes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, shard in _shards(batches):
-            size = int(pc.sum(pc.binary_length(shard)).as_py() or 0)
-            wanted = max(-(-least * size // max(shares[lang], 1)), 1)
-            words = find_words(shard, GAPS, True, BREAKS)
-            found = [(h, c) for _, h, _, c in _runs(words, longest, lambda _, count: count >= wanted)]
-            hashes = np.concatenate([np.empty(0, np.uint64), *[h for h, _ in found]]).astype(np.int64)
-            surplus = np.concatenate([np.empty(0, np.int64), *[c for _, c in found]]) - (wanted - 1)
-            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([None], pa.int64()), pa.array([wanted - 1])], ["lang", "phrase", "surplus"])
-            for at in range(0, len(hashes), 1 << 16):
-                part = [pa.array(x[at : at + (1 << 16)]) for x in (hashes, surplus)]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part[0]), pa.string()), *part], ["lang", "phrase", "surplus"])
+        for whole in batches:
+            for batch in slices(whole, "text", 1 << 16, SHARD):
+                words = find_words(batch.column("text"), GAPS, True, BREAKS)
+                for length, hashes, _, count in _runs(words, longest, keep):
+                    for at in range(0, len(hashes) if length >= shortest else 0, 1 << 16):
+                        part = [pa.array(x[at : at + (1 << 16)]) for x in (hashes.view(np.int64), count)]
+                        yield pa.RecordBatch.from_arrays(part, ["phrase", "times"])
 
-    return texts.mapInArrow(run, "lang string, phrase long, surplus long").groupBy("lang", "phrase").agg(F.sum("surplus").alias("surplus"))
+    # Most phrases are rare, so adding them up before the shuffle saves little.
+    counts = texts.select("text").mapInArrow(run, "phrase long, times long").repartition("phrase")
+    return counts.groupBy("phrase").agg(F.sum("times").alias("times")).where(F.col("times") >= least).select("phrase")
 
 
 def _exact_counts(texts: DataFrame, sieve: np.ndarray, longest: int) -> DataFrame:
@@ -128,7 +124,7 @@ def _exact_counts(texts: DataFrame, sieve: np.ndarray, longest: int) -> DataFram
             words = find_words(shard, GAPS, True, BREAKS)
             yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([None], pa.string()), pa.array([0]), pa.array([len(words.starts)])], names)
             data = memoryview(words.data)
-            for length, _, first, count in _runs(words, longest, lambda hashes, _: passes(shared.value, hashes)):
+            for length, _, first, count in _runs(words, longest, lambda _, hashes: passes(shared.value, hashes)):
                 spans = zip(words.starts[first].tolist(), (words.starts + words.lengths)[first + length - 1].tolist())
                 phrases = pa.array([str(data[a:b], "utf-8") for a, b in spans], pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(first), pa.string()), phrases, pa.array(np.full(len(first), length)), pa.array(count)], names)
@@ -142,17 +138,12 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5) -
     in the texts of a language (lang, phrase, n_words, times), and the number
     of words of each language (lang, n)."""
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"))
-    shares = {row.lang: row["size"] for row in sizes.toLocalIterator()}
-    # What is left at the end of a task makes small shards, in which nearly
-    # every phrase is frequent. So a task should have several whole ones.
-    parallel = documents.sparkSession.sparkContext.defaultParallelism
-    texts = texts.coalesce(max(sum(shares.values()) // (8 * SHARD), parallel))
-
-    local = staged(_local_candidates(texts, shares, least, longest), "local")
-    unseen = local.where("phrase IS NULL").select("lang", F.col("surplus").alias("_unseen"))
-    possible = local.where("phrase IS NOT NULL").join(F.broadcast(unseen), "lang").where(F.col("surplus") + F.col("_unseen") >= least)
-    counts = _exact_counts(texts, make_sieve(staged(possible.select("phrase"), "possible")), longest)
+    found, sieve = [], np.zeros(1, np.uint64)
+    for shortest, last in (1, min(longest, 2)), (3, min(longest, 3)), (4, longest):
+        if shortest <= last:
+            found.append(staged(_frequent_hashes(texts, shortest, last, sieve, least), f"frequent{shortest}"))
+            sieve = make_sieve(reduce(DataFrame.unionAll, found))
+    counts = _exact_counts(texts, sieve, longest)
     counts = staged(counts.where((F.col("times") >= least) | F.col("phrase").isNull()), "counts")
     return counts.where("phrase IS NOT NULL"), counts.where("phrase IS NULL").select("lang", F.col("times").alias("n"))
 
