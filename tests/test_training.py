@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from txnrisk.operators import models, sampling, tuning
+from txnrisk.operators import metrics, models, sampling, tuning
 from txnrisk.plans import modeling
 
 SMALL = [tuning.Candidate(i, "tree", {"maxDepth": depth}) for i, depth in enumerate((1, 3, 3))]
@@ -93,6 +93,36 @@ def test_one_fit_serves_boosted_candidates_that_differ_in_trees_only(spark, prep
             assert both.fold_auc[candidate.number, fold] == pytest.approx(alone.fold_auc[candidate.number, fold], abs=1e-9)
 
 
+def test_a_regression_that_ends_early_serves_all_limits_of_iterations(spark, prepared, monkeypatch):
+    data = modeling.prepare(spark, "", "test", prepared)
+    train = sampling.assign_folds(modeling.with_label(data.train))
+    limits = [(reg, n) for reg in (0.001, 1e6) for n in (1, 15)]
+    candidates = [tuning.Candidate(i, "logistic", {"regParam": reg, "elasticNetParam": 0.5, "maxIter": n}) for i, (reg, n) in enumerate(limits)]
+    alone = {c.number: tuning.cross_validate(train, data.predictors, [c], folds=2).fold_auc for c in candidates}
+    fits, estimator = [], tuning.Candidate.estimator
+    monkeypatch.setattr(tuning.Candidate, "estimator", lambda c: fits.append(c.number) or estimator(c))
+    found = tuning.cross_validate(train, data.predictors, candidates, folds=2)
+    fits.remove(found.best.number)  # fitted again on all rows
+    assert sorted(fits) == [0, 0, 1, 1, 3, 3]
+    for (number, fold), auc in found.fold_auc.items():
+        assert auc == pytest.approx(alone[number][number, fold], abs=1e-9)
+
+
+def test_held_out_rows_are_scored_once(spark):
+    scored = spark.range(200).selectExpr("id % 2 AS fold", "cast(id % 3 = 0 AS double) AS label", "id % 7 / 7.0D AS score")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    counts = metrics.distinct_scores(scored.coalesce(1).mapInArrow(count, scored.schema), ["fold"]).persist()
+    found = {r.fold: r.auc_roc for r in metrics.area_under_roc_of_counts(counts, ["fold"]).collect()}
+    assert found == {r.fold: r.auc_roc for r in metrics.area_under_roc(scored, ["fold"]).collect()}
+    assert seen.value == 200
+
+
 def test_fewer_fits_run_side_by_side_on_more_rows(spark):
     cores = spark.sparkContext.defaultParallelism
     assert tuning._fits_at_once(spark.range(1000), 50, 8) == 8
