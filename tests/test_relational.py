@@ -62,3 +62,18 @@ def test_only_rows_of_repeated_keys_are_grouped(spark):
     assert sorted(map(tuple, once.collect()), key=str) == sorted({*rows}, key=str)
     plan = once._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" in plan
+
+
+def test_rows_without_a_partner_are_not_shuffled(spark, monkeypatch):
+    txn = spark.range(20_000).select(F.col("id").alias("TransactionID"), F.col("id").cast("string").alias("v"))
+    txn = txn.unionByName(txn.where("TransactionID % 7 = 0"))
+    ident = spark.range(0, 40_000, 100).select(F.col("id").alias("TransactionID"), F.lit("x").alias("w"))
+    for bits in (relational.BITMAP_BITS, 2):  # with 2 bits nearly every key is taken for a match
+        monkeypatch.setattr(relational, "BITMAP_BITS", bits)
+        merged = relational.merge_tables(txn, ident)
+        assert sorted(map(tuple, merged.collect())) == [(i, str(i), "x") for i in range(0, 20_000, 100)]
+        assert relational.dedupe(txn).count() == 20_000
+    monkeypatch.undo()
+    kept = relational.bitmap_join(txn, ident, "TransactionID")
+    assert 200 <= kept.count() < 400
+    assert "hashpartitioning(TransactionID" not in kept._jdf.queryExecution().executedPlan().toString()

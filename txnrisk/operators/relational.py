@@ -2,7 +2,8 @@
 
 The merged table joins transactions to identity records on the key. Repeated
 deliveries are removed from both before. Only rows whose key repeats are
-compared for that; the others, nearly all, are never sorted.
+shuffled and compared for that, and of the transactions only those that may have
+an identity record. A small bitmap of hashed keys tells each task which they are.
 """
 
 from __future__ import annotations
@@ -15,6 +16,21 @@ from pyspark.sql import functions as F
 from txnrisk.functions import cell_struct, is_string, q
 from txnrisk.sources.tables import KEY, LABEL
 
+#: Entries of a bitmap of keys at most, as a power of two; each has 64 bits.
+BITMAP_BITS = 20
+
+
+def bitmap_join(df: DataFrame, keys: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """The rows of ``df`` whose key is in ``keys`` (column ``key``) and a few
+    others for ``how='left_semi'``, and all the rest for ``'left_anti'``. Null
+    is a key like any other. The rows stay where they are: what is sent
+    to the tasks is a bitmap whose size is bounded however many keys there are."""
+    hashed = f"xxhash64({q(key)})"
+    place = F.expr(f"shiftrightunsigned({hashed}, {64 - BITMAP_BITS})")
+    bit = F.expr(f"shiftleft(1L, cast({hashed} & 63 as int))")
+    bitmap = keys.groupBy(place.alias("__place")).agg(F.bit_or(bit).alias("__bits"))
+    return df.join(F.broadcast(bitmap), (place == F.col("__place")) & (F.col("__bits").bitwiseAND(bit) != 0), how)
+
 
 def project(df: DataFrame, cols: Iterable[str], rename: Mapping[str, str] | None = None) -> DataFrame:
     """Select ``cols`` in order, renaming some of them; values and types unchanged."""
@@ -34,17 +50,16 @@ def dedupe(df: DataFrame, key: str | None = KEY) -> DataFrame:
     promise) and one is kept. Without a key every column is compared.
 
     Spark sorts rows with text to group them, which takes long for wide ones.
-    So the keys that repeat are found first, and only their rows are grouped.
+    So the keys that repeat are found first, and only their rows are shuffled
+    and grouped.
     """
     if key is None:
         return df.distinct()
     if not any(is_string(f.dataType) for f in df.schema.fields if f.name != key):
         return df.dropDuplicates([key])
-    repeated = df.groupBy(F.col(q(key)).alias("__key")).agg(F.count(F.lit(1)).alias("__rows"))
-    repeated = repeated.where("__rows > 1").select("__key")
-    same = F.col(q(key)).eqNullSafe(F.col("__key"))
-    once = df.join(repeated, same, "left_anti")
-    return once.unionByName(df.join(repeated, same, "left_semi").dropDuplicates([key]))
+    repeated = df.groupBy(q(key)).agg(F.count(F.lit(1)).alias("__rows")).where("__rows > 1")
+    once = bitmap_join(df, repeated, key, "left_anti")
+    return once.unionByName(bitmap_join(df, repeated, key, "left_semi").dropDuplicates([key]))
 
 
 def join_on_key(left: DataFrame, right: DataFrame, key: str = KEY) -> DataFrame:
@@ -62,6 +77,8 @@ def join_on_key(left: DataFrame, right: DataFrame, key: str = KEY) -> DataFrame:
 def merge_tables(txn: DataFrame, ident: DataFrame, key: str = KEY) -> DataFrame:
     """The merged table: one row per key that both sides have, transaction
     columns first."""
+    if txn.schema[key].dataType == ident.schema[key].dataType:  # or equal keys may differ in their hashes
+        txn = bitmap_join(txn, ident, key)
     return join_on_key(dedupe(txn, key), dedupe(ident, key), key)
 
 

@@ -51,7 +51,6 @@ def write_input(m: DataFrame, out: str) -> None:
     """Clean and encode the merged rows ``m`` and write them below ``out``
     with the fitted encoders."""
     rows, _ = profile.clean_table(m)
-    rows = stage_table(rows, f"{out}/clean")
     encoder, encoded = feat.encode_categoricals(rows)
     encoder.write().save(f"{out}/encoder")
     write_table(encoded.withColumn(PART, sampling.split_part()), f"{out}/encoded", partition_by=[PART])
