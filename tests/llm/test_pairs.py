@@ -157,3 +157,16 @@ def test_a_context_counts_in_a_corpus_of_any_size(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r.score for r in suffix_tree_lm.score_documents(documents, F.col("doc_id") < 0).collect()}
     assert found[-1] > found[-2] + 3
+
+
+def test_texts_without_near_copies_are_not_shuffled(spark):
+    documents = spark.range(50).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many to send to all tasks
+    try:
+        sets = shingle_join._sets(documents, spark.range(3).selectExpr("id AS doc_id", "id AS node"))
+        plan = sets._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan

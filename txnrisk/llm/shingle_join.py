@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.common import discard, staged, with_any_columns
 from txnrisk.llm.hashing import mixed, shingle_sets
+from txnrisk.operators.relational import bitmap_join
 
 BANDS, BAND_ROWS = 56, 4
 #: Bits of a document's bitmap.
@@ -111,7 +112,8 @@ def _sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                     ["node", "shingles"],
                 )
 
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id")
+    # Most texts have no near copy; they needn't be shuffled.
+    texts = bitmap_join(documents.select("doc_id", "text"), wanted, "doc_id").join(wanted, "doc_id")
     return texts.select("node", "text").mapInArrow(run, "node long, shingles array<long>")
 
 
@@ -333,7 +335,9 @@ def link_documents(documents: DataFrame, percent: int = 75, hub_rounds: int = 2)
 
     keyed = linkable.select("node", F.explode("bands").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("_a"), F.max("node").alias("_b")).where("_a <> _b")
-    keyed = staged(keyed.join(shared.select("key"), "key").distinct(), "keyed")
+    shared = staged(shared.select("key"), "shared")
+    keyed = staged(bitmap_join(keyed, shared, "key").join(shared, "key").distinct(), "keyed")
+    discard(shared)
     involved = staged(keyed.select("node").distinct().join(nodes, "node"), "involved")
     sets = staged(_sets(documents, involved.select(F.col("least_doc").alias("doc_id"), "node")), "sets")
 
