@@ -1,5 +1,6 @@
 """Operators that compare rows, against brute force over small tables."""
 
+import math
 import random
 from collections import Counter
 
@@ -159,6 +160,59 @@ def test_a_context_counts_in_a_corpus_of_any_size(spark):
     assert found[-1] > found[-2] + 3
 
 
+def _tree_scores(texts, trained, least_times=16, least_gain=20.0):
+    """The scores of ``texts`` by plain counting, one context at a time."""
+    tokens = [[*text.split(), None] for text in texts]
+    follow = {}
+    for words in tokens[:trained]:
+        for i, word in enumerate(words):
+            for depth in range(min(i, suffix_tree_lm.DEPTH) + 1):
+                follow.setdefault(tuple(words[i - depth : i]), Counter())[word] += 1
+    words = follow[()]
+    total, (once, twice) = words.total(), (sum(n == k for n in words.values()) or 1 for k in (1, 2))
+    discount = once / (once + 2 * twice)
+    kept = set()
+
+    def share(context, word):
+        if not context:
+            return (words[word] - discount if word in words else discount * len(words)) / total
+        below = share(context[1:], word)
+        if context not in kept:
+            return below
+        after = follow[context]
+        return (after[word] + len(after) * below) / (after.total() + len(after))
+
+    for context in sorted(follow, key=len):
+        after = follow[context]
+        n, f = after.total(), len(after)
+        if context and n >= least_times:
+            below = {word: share(context[1:], word) for word in after}
+            gain = sum(t * math.log((t - 1 + f * below[w]) / ((n - 1 + f) * below[w])) for w, t in after.items())
+            kept |= {context} if gain >= least_gain else set()
+    return [sum(math.log10(share(tuple(t[max(i - suffix_tree_lm.DEPTH, 0) : i]), w)) for i, w in enumerate(t)) for t in tokens]
+
+
+@pytest.mark.parametrize("common", [1.0, 0.01])
+def test_scores_are_those_of_plain_counting(spark, monkeypatch, common):
+    # With 0.01 the places after most contexts are spread over several tasks.
+    monkeypatch.setattr(suffix_tree_lm, "COMMON", (common, 1 << 22))
+    monkeypatch.setattr(suffix_tree_lm, "PLACES", 500)
+    rng = random.Random(17)
+    texts = []
+    for _ in range(120):
+        words = ["a", "b"]
+        while len(words) < 80:
+            known = rng.random() < 0.7
+            words.append("abcdefgh"[(ord(words[-1][0]) * 3 + ord(words[-2][0])) % 8] if known else rng.choice("abcdefgh") * rng.choice((1, 1, 1, 2, 9)))
+        texts.append(" ".join(words))
+    texts += ["never seen a b c", "b a", ""]
+    documents = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")
+    found = suffix_tree_lm.score_documents(documents, F.col("doc_id") >= 100).collect()
+    expected = _tree_scores([texts[0], *texts], 101)
+    assert len(found) == len(texts) + 1
+    assert [r.score for r in sorted(found, key=lambda r: r.doc_id)] == pytest.approx(expected, abs=1e-3)
+
+
 def test_texts_without_near_copies_are_not_shuffled(spark):
     documents = spark.range(50).selectExpr("id AS doc_id", "concat('text ', id) AS text")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
